@@ -57,3 +57,73 @@ def ordered_position(df: DataFrame, keys: Sequence[Column], name: str = "positio
     return (numbered.join(F.broadcast(offsets), "_bucket")
             .withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("bigint"))
             .drop("_key", "_bucket", "_rn", "_offset"))
+
+
+def running_totals(df: DataFrame, partition_cols: Sequence[str], order_col: str,
+                   sum_cols: Sequence[str], chunk: Column, prefix: str = "cum_") -> DataFrame:
+    """Running sums of ``sum_cols`` per ``partition_cols`` in ``order_col`` order
+    (rows up to and including the current one).
+
+    ``chunk`` must be a coarse, non-decreasing function of ``order_col`` (for
+    example ``floor(order_col / 1000)``). The scan runs per (partition,
+    chunk), and each chunk starts from the total of the earlier chunks,
+    taken from a table with one row per chunk. A partition holding a third of
+    all rows is thereby spread over many tasks.
+    """
+    parts = list(partition_cols)
+    chunked = df.withColumn("_chunk", chunk)
+    chunk_totals = chunked.groupBy(*parts, "_chunk").agg(
+        *[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*parts).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = chunk_totals.select(
+        *parts, "_chunk",
+        *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
+    inner = Window.partitionBy(*parts, "_chunk").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, 0)
+    scanned = chunked.select(
+        "*", *[F.sum(c).over(inner).alias(f"_i_{c}") for c in sum_cols])
+    joined = scanned.join(offsets, [*parts, "_chunk"])
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_o_{c}") + F.col(f"_i_{c}")).alias(f"{prefix}{c}") for c in sum_cols])
+
+
+def carry_last(df: DataFrame, partition_cols: Sequence[str], order_col: str, value_col: str,
+               chunk: Column, out_col: str, prev_col: str | None = None) -> DataFrame:
+    """Carry the latest non-null ``value_col`` forward in ``order_col`` order.
+
+    ``out_col`` is the last non-null value at or before each row (null if
+    none); ``prev_col``, when given, is the same value as of the row before.
+    Chunked like :func:`running_totals`, so no partition scan is unbounded.
+    """
+    parts = list(partition_cols)
+    chunked = df.withColumn("_chunk", chunk)
+    chunk_last = (chunked.where(F.col(value_col).isNotNull())
+                  .groupBy(*parts, "_chunk")
+                  .agg(F.max_by(value_col, order_col).alias("_last")))
+    before = Window.partitionBy(*parts).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    incoming = chunk_last.select(*parts, "_chunk",
+                                 F.last("_last", ignorenulls=True).over(before).alias("_in"))
+    # Chunks without any value still need the carried value: take it from
+    # the nearest earlier chunk that has one.
+    all_chunks = chunked.select(*parts, "_chunk").distinct()
+    chunk_state = (all_chunks.join(chunk_last, [*parts, "_chunk"], "left")
+                   .join(incoming, [*parts, "_chunk"], "left"))
+    upto = Window.partitionBy(*parts).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    chunk_state = chunk_state.select(
+        *parts, "_chunk",
+        F.coalesce(F.col("_in"), F.last("_last", ignorenulls=True).over(upto)).alias("_carry"))
+    inner = Window.partitionBy(*parts, "_chunk").orderBy(order_col)
+    upto_row = inner.rowsBetween(Window.unboundedPreceding, 0)
+    upto_prev = inner.rowsBetween(Window.unboundedPreceding, -1)
+    cols = ["*", F.last(value_col, ignorenulls=True).over(upto_row).alias("_own")]
+    if prev_col:
+        cols.append(F.last(value_col, ignorenulls=True).over(upto_prev).alias("_own_prev"))
+    scanned = chunked.select(*cols).join(chunk_state, [*parts, "_chunk"])
+    out = [*df.columns, F.coalesce("_own", "_carry").alias(out_col)]
+    if prev_col:
+        out.append(F.coalesce("_own_prev", "_carry").alias(prev_col))
+    return scanned.select(*out)
