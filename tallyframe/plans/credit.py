@@ -244,6 +244,8 @@ SELECT DISTINCT ON (app_id) app_id, customer_id,
 FROM applicants
 """
 
+CLEAN_APPLICATIONS_OUTPUT_SQL = f"SELECT * EXCLUDE (applied_ts) FROM ({CLEAN_APPLICATIONS_SQL})"
+
 CURRENT_LOAN_STATUS_SQL = """
 SELECT app_id, snapshot_month,
        arg_max(mob, (reported_ts, days_past_due IS NOT NULL, coalesce(days_past_due, 0))) AS mob,
