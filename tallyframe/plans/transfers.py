@@ -95,15 +95,30 @@ def label_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CLEAN_TRANSFERS_SQL = """
 WITH v AS (
-  SELECT * FROM transfers
+  SELECT *, row_number() OVER (PARTITION BY transfer_id ORDER BY ingest_ts) AS rn,
+         count(*) OVER (PARTITION BY transfer_id) AS n_deliveries
+  FROM transfers
   WHERE amount > 0 AND currency IN ('MXN', 'USD') AND event_ts <= ingest_ts)
-SELECT transfer_id, arg_min(customer_id, ingest_ts) AS customer_id, arg_min(event_ts, ingest_ts) AS event_ts,
-       min(ingest_ts) AS ingest_ts, CAST(arg_min(event_ts, ingest_ts) AS DATE) AS event_date,
-       arg_min(amount, ingest_ts) AS amount, arg_min(currency, ingest_ts) AS currency,
-       arg_min(channel, ingest_ts) AS channel, arg_min(dest_bank, ingest_ts) AS dest_bank,
-       arg_min(dest_account, ingest_ts) AS dest_account, arg_min(note, ingest_ts) AS note,
-       arg_min(city, ingest_ts) AS city, arg_min(latitude, ingest_ts) AS latitude,
-       arg_min(longitude, ingest_ts) AS longitude, arg_min(device_id, ingest_ts) AS device_id,
-       count(*) AS n_deliveries
-FROM v GROUP BY transfer_id
+SELECT transfer_id, customer_id, event_ts, ingest_ts, CAST(event_ts AS DATE) AS event_date, amount,
+       currency, channel, dest_bank, dest_account, note, city, latitude, longitude, device_id,
+       n_deliveries
+FROM v WHERE rn = 1
 """
+
+def _label_sql() -> str:
+    from tallyframe.plans.customers import CURRENT_HOLDERS_SQL
+    return _LABEL_TEMPLATE.format(clean=CLEAN_TRANSFERS_SQL, holders=CURRENT_HOLDERS_SQL)
+
+
+_LABEL_TEMPLATE = """
+WITH t AS ({clean}),
+c AS (SELECT transfer_id, max(CASE WHEN lower(trim(status)) = 'confirmed' THEN 1 ELSE 0 END) AS fraud,
+             count(*) AS n_cases, min(reported_ts) AS first_report_ts FROM fraud_cases GROUP BY transfer_id),
+h AS ({holders})
+SELECT t.transfer_id, t.customer_id, t.event_ts, t.amount, coalesce(c.fraud, 0) AS fraud,
+       coalesce(c.n_cases, 0) AS n_cases, c.first_report_ts, h.segment, h.state
+FROM t LEFT JOIN c USING (transfer_id) LEFT JOIN h USING (customer_id)
+"""
+
+
+LABEL_TRANSACTIONS_SQL = _label_sql()
