@@ -127,3 +127,20 @@ def carry_last(df: DataFrame, partition_cols: Sequence[str], order_col: str, val
     if prev_col:
         out.append(F.coalesce("_own_prev", "_carry").alias(prev_col))
     return scanned.select(*out)
+
+
+def group_position(df: DataFrame, group_keys: Sequence[Column], order_keys: Sequence[Column],
+                   name: str = "position", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """0-based position inside each group by ``order_keys``.
+
+    Runs one global ordered scan over (group, order) and subtracts each
+    group's first position, so a group holding a third of all rows is still
+    numbered by many tasks. Keys must be non-null and unique per row.
+    """
+    keyed = df.withColumn("_gkey", F.struct(*[k.alias(f"g{i}") for i, k in enumerate(group_keys)]))
+    ranked = ordered_position(keyed, [F.col("_gkey"), *order_keys], name="_gpos",
+                              rows_per_bucket=rows_per_bucket)
+    starts = ranked.groupBy("_gkey").agg(F.min("_gpos").alias("_gstart"))
+    return (ranked.join(starts, "_gkey")
+            .withColumn(name, F.col("_gpos") - F.col("_gstart"))
+            .drop("_gkey", "_gpos", "_gstart"))
