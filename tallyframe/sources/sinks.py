@@ -32,6 +32,10 @@ def publish(df: DataFrame, name: str, partition_by: list[str] | None = None,
     """
     spark = df.sparkSession
     path = join_path(root or warehouse_root(spark), name)
+    if partition_by:
+        # Co-locate each partition value in few tasks (few files per folder)
+        # while adaptive execution still splits a value that is too large.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -45,17 +45,23 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = True) -> DataFrame:
     """Read raw table ``name`` under ``base_dir`` with its declared schema.
 
-    Tables without a declared schema are read as stored.
+    The stored schema is checked once per session and path. Tables without
+    a declared schema are read as stored.
     """
     path = table_path(base_dir, name)
     declared = SCHEMAS.get(name)
     if declared is None:
         return spark.read.parquet(path)
-    if strict:
+    marker = (spark.sparkContext.applicationId, path)
+    if strict and marker not in _CHECKED:
         check_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED.add(marker)
     return spark.read.schema(declared).parquet(path)
 
 
