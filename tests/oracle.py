@@ -39,6 +39,8 @@ def _norm(v):
         return ts.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_norm(x) for x in list(v))
     if isinstance(v, bool):
