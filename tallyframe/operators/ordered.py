@@ -47,6 +47,11 @@ def ordered_position(df: DataFrame, keys: Sequence[Column], name: str = "positio
                   .select("_key").orderBy("_key").collect())
         step = max(1, len(sample) // n_buckets)
         boundaries = [tuple(r["_key"]) for r in sample[step::step]]
+    if not boundaries:
+        # One bucket, at most rows_per_bucket rows: number them directly.
+        numbered = keyed.withColumn("_rn", F.row_number().over(Window.orderBy("_key")))
+        return (numbered.withColumn(name, (F.col("_rn") - 1).cast("bigint"))
+                .drop("_key", "_rn"))
     bucketed = keyed.withColumn("_bucket", _bucket_expr(F.col("_key"), boundaries))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

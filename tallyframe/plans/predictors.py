@@ -77,14 +77,17 @@ def select_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_bin(score):
+    """Lower edge of the score's 100-point bin: 0 to 900, an open bin from
+    1000, and null for a missing score (a negative score counts in bin 0)."""
+    edge = F.floor(score / SCORE_BIN_WIDTH) * SCORE_BIN_WIDTH
     return F.when(score.isNotNull(),
-                  F.least(F.floor(score / SCORE_BIN_WIDTH) * SCORE_BIN_WIDTH,
-                          F.lit(SCORE_TOP_BIN)).cast("int"))
+                  F.least(F.greatest(edge, F.lit(0)), F.lit(SCORE_TOP_BIN)).cast("int"))
 
 
 def score_drift_monthly_of(apps: DataFrame) -> DataFrame:
+    # A missing score is bin -1 here, so joins on the bin match it.
     scored = apps.select("app_month", F.year("app_date").alias("_year"), "score_old",
-                         score_bin(F.col("score_old")).alias("bin"))
+                         F.coalesce(score_bin(F.col("score_old")), F.lit(-1)).alias("bin"))
     base = (scored.where(F.col("_year") == SCORE_BASE_YEAR)
             .groupBy("bin").agg(F.count(F.lit(1)).alias("n_base")))
     first_month = dt.date(SCORE_BASE_YEAR, 1, 1)
@@ -95,12 +98,14 @@ def score_drift_monthly_of(apps: DataFrame) -> DataFrame:
     per_month = monthly.groupBy("app_month").agg(F.count(F.lit(1)).alias("n"),
                                                  F.avg("score_old").alias("mean_score"))
     current = monthly.groupBy("app_month", "bin").agg(F.count(F.lit(1)).alias("n_current"))
-    # Months (bounded by the calendar) times base bins (at most a dozen by the
-    # binning rule): a small grid, so the base side is broadcast.
-    grid = months.join(F.broadcast(base), how="cross")
+    # The base bins (at most a dozen by the binning rule) are listed into
+    # every month, so the grid needs no join.
+    base_bins = [r.bin for r in base.select("bin").collect()]
+    grid = months.select("app_month", F.explode(
+        F.array(*[F.lit(b).cast("int") for b in base_bins]) if base_bins
+        else F.array().cast("array<int>")).alias("bin"))
     counts = (grid.join(current, ["app_month", "bin"], "full")
-              .select("app_month", "bin", F.coalesce("n_base", F.lit(0)).alias("n_base"),
-                      F.coalesce("n_current", F.lit(0)).alias("n_current")))
+              .select("app_month", "bin", F.coalesce("n_current", F.lit(0)).alias("n_current")))
     base_counts = base.select("bin", F.col("n_base").alias("_nb"))
     counts = (counts.join(F.broadcast(base_counts), "bin", "left")
               .withColumn("n_base", F.coalesce("_nb", F.lit(0))).drop("_nb"))
@@ -168,7 +173,7 @@ WHERE rank <= {TOP_K}
 
 SCORE_DRIFT_MONTHLY_SQL = f"""
 WITH a AS (SELECT app_month, year(app_date) AS yr, score_old,
-                  CASE WHEN score_old IS NOT NULL THEN least(floor(score_old / 100) * 100, 1000)::INTEGER END AS bin
+                  CASE WHEN score_old IS NOT NULL THEN least(greatest(floor(score_old / 100) * 100, 0), 1000)::INTEGER END AS bin
            FROM ({CLEAN_APPLICATIONS_SQL})),
 base AS (SELECT bin, count(*) AS n_base FROM a WHERE yr = {SCORE_BASE_YEAR} GROUP BY bin),
 months AS (SELECT unnest(range(DATE '{SCORE_BASE_YEAR}-01-01', (SELECT max(app_month) FROM a) + INTERVAL 1 DAY, INTERVAL 1 MONTH))::DATE AS app_month),
