@@ -149,3 +149,28 @@ def group_position(df: DataFrame, group_keys: Sequence[Column], order_keys: Sequ
     return (ranked.join(starts, "_gkey")
             .withColumn(name, F.col("_gpos") - F.col("_gstart"))
             .drop("_gkey", "_gpos", "_gstart"))
+
+
+def trailing_count(df: DataFrame, partition_cols: Sequence[str], micros: Column, width: int,
+                   name: str) -> DataFrame:
+    """Count the rows of the same partition whose time lies in (t - width, t],
+    ties at t included, for every row at time t (``micros``, an integer).
+
+    Rows are cut into width-wide buckets. A row's window covers the earlier
+    part of its own bucket and the tail of the previous bucket, so each
+    bucket is counted together with a shifted copy of the previous one:
+    each task holds at most two buckets of one partition, however many rows
+    the partition has in total, and no pairs of rows are formed.
+    """
+    parts = list(partition_cols)
+    base = df.withColumn("_t", micros).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
+    own = base.select(*parts, "_b", "_t", F.lit(True).alias("_own"), F.struct(*df.columns).alias("_row"))
+    prev = base.select(*parts, (F.col("_b") + 1).alias("_b"), (F.col("_t") + F.lit(width)).alias("_t"),
+                       F.lit(False).alias("_own"), F.lit(None).cast(own.schema["_row"].dataType).alias("_row"))
+    w = Window.partitionBy(*parts, "_b").orderBy("_t")
+    upto = w.rangeBetween(Window.unboundedPreceding, 0)
+    after = w.rangeBetween(1, Window.unboundedFollowing)
+    counted = own.unionByName(prev).select(
+        "_own", "_row",
+        (F.count_if(F.col("_own")).over(upto) + F.count_if(~F.col("_own")).over(after)).alias(name))
+    return counted.where("_own").select("_row.*", F.col(name).cast("bigint"))
