@@ -125,13 +125,19 @@ def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MLP_LAYERS = [128, 64, 32]
+# MLlib's perceptron has no weight decay or dropout; a short L-BFGS run is
+# its regularisation. Run to convergence, the network memorises the
+# repeated bad rows of the small thin-file population and ranks new
+# applicants no better than chance.
+MLP_ITERATIONS = 10
 
 
 def mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed-forward network (hidden layers 128, 64, 32; sigmoid units and
     cross-entropy as MLlib provides) for applicants without history,
     trained on thin-file development rows with features scaled on the
-    training rows only. ReLU, dropout and focal loss are not available in
+    training rows only, stopped early (``MLP_ITERATIONS``) in place of
+    weight decay. ReLU, dropout and focal loss are not available in
     MLlib."""
     from pyspark.ml import PipelineModel
     from tallyframe.plans.modeling import fit_features, impute
@@ -147,7 +153,7 @@ def mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True,
                             withStd=True).fit(encoded)
     mlp = MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label",
-                                         layers=[width, *MLP_LAYERS, 2], maxIter=100,
+                                         layers=[width, *MLP_LAYERS, 2], maxIter=MLP_ITERATIONS,
                                          seed=SEED).fit(scaler.transform(encoded))
     model = PipelineModel(stages=[*features.stages, scaler, mlp])
     save_model(spark, model, "mlp_classifier")

@@ -4,7 +4,6 @@ supervised assignment of new customers and density-based clusters."""
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.density import density_clusters
 from tallyframe.plans.customers import NUMERIC_ATTRIBUTES, current_holders, impute_scale_of
 from tallyframe.plans.modeling import SEED, save_model
 from tallyframe.session import cut_lineage
@@ -128,72 +128,14 @@ def assign_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 DBSCAN_EPS = 0.3
 DBSCAN_MIN_PTS = 10
-MAX_ROUNDS = 200
-
-
-def _cell(cols, side):
-    return F.array(*[F.floor(F.col(c) / side).cast("long") for c in cols])
 
 
 def dbscan_of(points: DataFrame, eps: float = DBSCAN_EPS, min_pts: int = DBSCAN_MIN_PTS,
               cols: tuple[str, ...] = ("pc1", "pc2", "pc3")) -> DataFrame:
-    """Exact DBSCAN (Ester et al. 1996) with grid cells as join keys.
-
-    Neighbour pairs come from an equi-join on eps-wide cells over the 27
-    surrounding cells, filtered by distance (no Cartesian product). Core
-    points sharing a cell of side eps / sqrt(3) are always within eps of
-    each other, so clusters are connected components of a graph of such
-    small cells, found by min-label propagation with the lineage cut every
-    round. Cluster id: the lowest core customer_id; a border point takes the
-    lowest cluster id among its core neighbours; noise gets null.
-    """
-    dims = len(cols)
-    small = eps / math.sqrt(dims)
-    pts = points.select("customer_id", *cols).where(
-        F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False))
-    pts = cut_lineage(pts.withColumn("cell", _cell(cols, eps)).withColumn("small", _cell(cols, small)))
-    offsets = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)][: 3 ** dims]
-    probe = pts.select(
-        F.col("customer_id").alias("p"), *[F.col(c).alias(f"p_{c}") for c in cols],
-        F.explode(F.array(*[F.array(*[F.lit(o) for o in off[:dims]]) for off in offsets])).alias("off"),
-        "cell")
-    probe = probe.select("*", F.zip_with("cell", "off", lambda x, y: x + y).alias("ncell")).drop("cell", "off")
-    other = pts.select(F.col("customer_id").alias("q"), *[F.col(c).alias(f"q_{c}") for c in cols],
-                       F.col("cell").alias("ncell"), F.col("small").alias("q_small"))
-    sq = sum(((F.col(f"p_{c}") - F.col(f"q_{c}")) ** 2 for c in cols), F.lit(0.0))
-    edges = cut_lineage(probe.join(other, "ncell").where(sq <= F.lit(eps * eps)).select("p", "q", "q_small"))
-    counts = edges.groupBy("p").agg(F.count(F.lit(1)).alias("n"))
-    core = counts.where(F.col("n") >= min_pts).select(F.col("p").alias("customer_id"))
-    core_pts = pts.join(core, "customer_id", "left_semi").select("customer_id", "small")
-    core_ids = core.withColumn("is_core", F.lit(True))
-    # Cell graph between small cells holding core points.
-    core_edges = (edges.join(core_ids.select(F.col("customer_id").alias("p")), "p", "left_semi")
-                  .join(core_ids.select(F.col("customer_id").alias("q")), "q", "left_semi")
-                  .join(pts.select(F.col("customer_id").alias("p"), F.col("small").alias("p_small")), "p")
-                  .where(F.col("p_small") != F.col("q_small"))
-                  .select(F.col("p_small").alias("a"), F.col("q_small").alias("b")).distinct())
-    labels = cut_lineage(core_pts.groupBy("small").agg(F.min("customer_id").alias("label")))
-    for _ in range(MAX_ROUNDS):
-        incoming = (core_edges.join(labels.select(F.col("small").alias("b"), "label"), "b")
-                    .groupBy(F.col("a").alias("small")).agg(F.min("label").alias("nl")))
-        updated = (labels.join(incoming, "small", "left")
-                   .select("small", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           (F.coalesce("nl", "label") < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated)
-        if updated.where("_changed").limit(1).count() == 0:
-            labels = updated.drop("_changed")
-            break
-        labels = updated.drop("_changed")
-    else:
-        raise RuntimeError("density clusters did not converge")
-    core_cluster = core_pts.join(labels, "small").select("customer_id", F.col("label").alias("cluster_id"))
-    border = (edges.join(core_cluster.select(F.col("customer_id").alias("q"), "cluster_id"), "q")
-              .join(core_ids.select(F.col("customer_id").alias("p")), "p", "left_anti")
-              .groupBy(F.col("p").alias("customer_id")).agg(F.min("cluster_id").alias("border_id")))
-    return (points.select("customer_id")
-            .join(core_cluster, "customer_id", "left").join(border, "customer_id", "left")
-            .select("customer_id", F.coalesce("cluster_id", "border_id").cast("bigint").alias("cluster_id"),
-                    F.col("cluster_id").isNotNull().alias("is_core")))
+    """Exact DBSCAN per customer (see :func:`density_clusters`): cluster id is
+    the lowest core customer_id of the cluster, a border point takes the
+    lowest cluster among its core neighbours, noise gets null."""
+    return density_clusters(points, "customer_id", cols, eps, min_pts)
 
 
 def dbscan_segments(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ checkpoint folder used to cut lineage in iterative and streaming jobs."""
 
 from __future__ import annotations
 
-
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -56,10 +56,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the
-    reloaded frame, so later iterations do not replay the whole plan."""
+    """Checkpoint ``df`` in the shared checkpoint folder and return the
+    reloaded frame, so later steps and iterations do not replay the whole
+    plan.
+
+    The frame is persisted while it is checkpointed: an eager checkpoint
+    first counts the rows and then saves them, and the saving job reads the
+    persisted blocks instead of computing the plan a second time. The
+    partitioning is kept, so iterative model fits stay parallel.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def join_path(base: str, *parts: str) -> str:

@@ -91,3 +91,36 @@ def test_dbscan_equals_brute_force(spark):
     df = spark.createDataFrame([(k, *v) for k, v in pts.items()], "customer_id bigint, pc1 double, pc2 double, pc3 double")
     got = {r.customer_id: (r.cluster_id, r.is_core) for r in segments.dbscan_of(df).collect()}
     assert got == _brute_dbscan(pts, 0.3, 10)
+
+
+def test_dbscan_dense_regions_equal_brute_force(spark):
+    rng = random.Random(11)
+    pts = {}
+    i = 1
+    # A dense blob (many points per cell), a second blob just over eps away,
+    # a thin chain of points and scattered strays.
+    for cx, cy, cz, sd, n in [(0, 0, 0, 0.15, 700), (0.9, 0, 0, 0.05, 120)]:
+        for _ in range(n):
+            pts[i] = (cx + rng.gauss(0, sd), cy + rng.gauss(0, sd), cz + rng.gauss(0, sd))
+            i += 1
+    for k in range(40):
+        pts[i] = (-1.5 + 0.05 * k, 1.0, 0.0)
+        i += 1
+    for _ in range(60):
+        pts[i] = (rng.uniform(-2, 2), rng.uniform(-2, 2), rng.uniform(-2, 2))
+        i += 1
+    rows = [(k, *v) for k, v in pts.items()] + [(i, None, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "customer_id bigint, pc1 double, pc2 double, pc3 double")
+    got = {r.customer_id: (r.cluster_id, r.is_core) for r in segments.dbscan_of(df, eps=0.2, min_pts=8).collect()}
+    want = _brute_dbscan(pts, 0.2, 8)
+    want[i] = (None, False)
+    assert got == want
+
+
+def test_dbscan_two_dimensions_equal_brute_force(spark):
+    rng = random.Random(3)
+    pts = {k: (rng.gauss(0, 0.4), rng.gauss(0, 0.4)) for k in range(1, 400)}
+    df = spark.createDataFrame([(k, *v) for k, v in pts.items()], "customer_id bigint, pc1 double, pc2 double")
+    got = {r.customer_id: (r.cluster_id, r.is_core)
+           for r in segments.dbscan_of(df, eps=0.1, min_pts=6, cols=("pc1", "pc2")).collect()}
+    assert got == _brute_dbscan(pts, 0.1, 6)
