@@ -17,16 +17,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 ROWS_PER_BUCKET = 2_000_000
 SAMPLES_PER_BUCKET = 64
 
 
-def _bucket_expr(key: Column, boundaries: list) -> Column:
+STRIDE = 64
+
+
+def _literal(value) -> Column:
+    """A collected key (a Row, possibly nested) as a literal column."""
+    if isinstance(value, tuple):
+        return F.struct(*[_literal(v) for v in value])
+    return F.lit(value)
+
+
+def _bucket_expr(key: Column, boundaries: list, key_type: DataType) -> Column:
+    """Number of boundaries at or below ``key`` (boundaries sorted).
+
+    Two-level look-up: every STRIDE-th boundary first, then the one stretch
+    of STRIDE boundaries the key falls in, so a row costs about
+    len(boundaries) / STRIDE + STRIDE comparisons instead of
+    len(boundaries).
+    """
     if not boundaries:
         return F.lit(0)
-    arr = F.array(*[F.struct(*[F.lit(v) for v in b]) for b in boundaries])
-    return F.size(F.filter(arr, lambda b: b <= key))
+    as_keys = ArrayType(key_type)
+    fine = F.array(*[_literal(b) for b in boundaries]).cast(as_keys)
+    coarse = F.array(*[_literal(b) for b in boundaries[::STRIDE]]).cast(as_keys)
+    stretch = F.size(F.filter(coarse, lambda b: b <= key))
+    start = (stretch - 1) * STRIDE + 1
+    inside = F.size(F.filter(F.slice(fine, F.greatest(start, F.lit(1)), F.lit(STRIDE)), lambda b: b <= key))
+    return F.when(stretch == 0, F.lit(0)).otherwise(start - 1 + inside)
 
 
 def ordered_position(df: DataFrame, keys: Sequence[Column], name: str = "position",
@@ -52,7 +75,8 @@ def ordered_position(df: DataFrame, keys: Sequence[Column], name: str = "positio
         numbered = keyed.withColumn("_rn", F.row_number().over(Window.orderBy("_key")))
         return (numbered.withColumn(name, (F.col("_rn") - 1).cast("bigint"))
                 .drop("_key", "_rn"))
-    bucketed = keyed.withColumn("_bucket", _bucket_expr(F.col("_key"), boundaries))
+    bucketed = keyed.withColumn("_bucket", _bucket_expr(F.col("_key"), boundaries,
+                                                        keyed.schema["_key"].dataType))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_bucket",
