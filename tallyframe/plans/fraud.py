@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import utc_date, utc_month
+from tallyframe.functions.dates import utc_date, utc_hour, utc_month
 from tallyframe.functions.predicates import clean_lower
-from tallyframe.functions.stats import ratio
+from tallyframe.functions.stats import ratio, sigmoid
 from tallyframe.functions.text import letter_tokens
-from tallyframe.operators.ordered import carry_last, ordered_position, running_totals
+from tallyframe.operators.ordered import carry_last, ordered_position, running_totals, trailing_count
 from tallyframe.operators.picking import pick_one
 from tallyframe.plans.transfers import clean_transfers, labelled_transfers
 from tallyframe.sources.tables import read_table
@@ -27,6 +27,52 @@ CHUNK_MICROS = MICROS_PER_HOUR
 MONEY = "decimal(24,2)"
 
 
+# Fixed live and shadow fraud models: intercept and weights of
+# (amount > 20000, UTC hour in 1..5, no device, no customer segment).
+LIVE_WEIGHTS = (-6.0, 1.3, 1.0, 1.2, 0.5)
+SHADOW_WEIGHTS = (-5.5, 1.0, 1.2, 1.5, 0.0)
+LARGE_AMOUNT = 20000
+ALERT_CUTOFF = 0.5
+# A customer's fifth transfer within one hour raises a velocity alert.
+VELOCITY_LIMIT = 5
+
+
+def fixed_model_score(weights):
+    x1 = (F.col("amount") > LARGE_AMOUNT).cast("double")
+    x2 = utc_hour(F.col("event_ts")).between(1, 5).cast("double")
+    x3 = F.col("device_id").isNull().cast("double")
+    x4 = F.col("segment").isNull().cast("double")
+    b0, b1, b2, b3, b4 = weights
+    return sigmoid(F.lit(b0) + b1 * x1 + b2 * x2 + b3 * x3 + b4 * x4)
+
+
+def alerts_of(scored: DataFrame) -> DataFrame:
+    """Alerting transfers among ``scored`` (one row per transfer with
+    customer_id, event_ts, amount and live_score): 'score' when the live
+    score reaches the cutoff, else 'velocity' when the customer has at
+    least VELOCITY_LIMIT transfers, this one included, in the hour ending
+    at its event time (start exclusive).
+
+    The hour is counted per customer-hour bucket, so a customer holding a
+    large share of all transfers is spread over many tasks.
+    """
+    counted = trailing_count(scored, ["customer_id"], F.unix_micros("event_ts"), MICROS_PER_HOUR, "n_hour")
+    reason = (F.when(F.col("live_score") >= ALERT_CUTOFF, F.lit("score"))
+              .when(F.col("n_hour") >= VELOCITY_LIMIT, F.lit("velocity")))
+    return counted.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "transfer_id", "customer_id", "event_ts", "amount", "reason")
+
+
+def fraud_alerts_of(deliveries: DataFrame, holders: DataFrame) -> DataFrame:
+    """Alerts over a table of transfer deliveries, each transfer taken once
+    (its first delivery), scored with the live model."""
+    once = pick_one(deliveries, ["transfer_id"], ["ingest_ts"],
+                    carry=["customer_id", "event_ts", "amount", "device_id"])
+    scored = once.join(holders.select("customer_id", "segment"), "customer_id", "left").select(
+        "transfer_id", "customer_id", "event_ts", "amount", fixed_model_score(LIVE_WEIGHTS).alias("live_score"))
+    return alerts_of(scored)
+
+
 def velocity_features_of(transfers: DataFrame, windows: dict[str, int] = VELOCITY_WINDOWS,
                          chunk_micros: int = CHUNK_MICROS) -> DataFrame:
     """Trailing counts and amounts over [t - w, t), time since the previous
