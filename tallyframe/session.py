@@ -3,7 +3,8 @@ checkpoint folder used to cut lineage in iterative and streaming jobs."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -56,21 +57,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Checkpoint ``df`` in the shared checkpoint folder and return the
-    reloaded frame, so later steps and iterations do not replay the whole
-    plan.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder
+    and return the table read back, so later steps and iterations do not
+    replay the whole plan.
 
-    The frame is persisted while it is checkpointed: an eager checkpoint
-    first counts the rows and then saves them, and the saving job reads the
-    persisted blocks instead of computing the plan a second time. The
-    partitioning is kept, so iterative model fits stay parallel.
+    One write job computes the plan once (an eager ``checkpoint()`` runs it
+    twice: to count the rows, then to save them), and reading the files
+    back sizes the partitions by bytes and gives adaptive execution the
+    real size of the table.
     """
-    checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    spark = df.sparkSession
+    path = join_path(checkpoint_root(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_path(base: str, *parts: str) -> str:
