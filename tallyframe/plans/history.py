@@ -46,41 +46,59 @@ def entity_features_of(apps: DataFrame, history: DataFrame,
     """Per (app_id, metric, window): count, sum, mean, max and days since the
     latest usable history row in [applied_ts - window, applied_ts).
 
-    History is de-duplicated and reduced to usable values before an
-    equi-join on customer_id with a time-range condition; a hot customer's
-    join partition is split by adaptive skew handling.
+    No application is paired with history rows. History of each customer
+    and metric is cut into buckets as wide as the widest window; an
+    application sees the earlier part of its own bucket and, through a copy
+    shifted forward by one bucket, the tail of the previous one. Range
+    frames over event time then give every window's aggregates in one sort
+    per (customer, metric, bucket), so the work grows with the rows, not
+    with applications times history rows of a customer.
     """
     once = history_once(history)
     metrics = sorted(r.metric for r in once.select("metric").distinct().collect()
                      if r.metric is not None)
-    widest = max(windows)
-    anchors = apps.select("app_id", "customer_id", "applied_ts")
-    rows = once.where(usable(F.col("value"))).select("customer_id", "metric", "observed_ts", "value")
-    start = F.col("applied_ts") - F.make_dt_interval(days=F.lit(widest))
-    paired = anchors.join(rows, "customer_id").where(
-        (F.col("observed_ts") >= start) & (F.col("observed_ts") < F.col("applied_ts")))
-    age_micros = F.unix_micros("applied_ts") - F.unix_micros("observed_ts")
+    width = max(windows) * MICROS_PER_DAY
+    t = F.unix_micros("observed_ts")
+    rows = once.where(usable(F.col("value")) & F.col("metric").isNotNull()).select(
+        "customer_id", "metric", t.alias("_t"), "value")
+    own = rows.select("customer_id", "metric", F.floor(F.col("_t") / width).alias("_b"), "_t",
+                      F.lit(1).alias("_kind"), "value", F.col("_t").alias("_orig"),
+                      F.lit(None).cast("bigint").alias("app_id"))
+    prev = rows.select("customer_id", "metric", (F.floor(F.col("_t") / width) + 1).alias("_b"),
+                       (F.col("_t") + width).alias("_t"), F.lit(2).alias("_kind"), "value",
+                       F.col("_t").alias("_orig"), F.lit(None).cast("bigint").alias("app_id"))
+    a = F.unix_micros("applied_ts")
+    anchors = apps.select(
+        "customer_id", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"),
+        F.floor(a / width).alias("_b"), a.alias("_t"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("double").alias("value"), F.lit(None).cast("bigint").alias("_orig"), "app_id")
+    timeline = anchors.unionByName(own).unionByName(prev)
+    order = Window.partitionBy("customer_id", "metric", "_b").orderBy("_t")
+    is_own, is_prev = F.col("_kind") == 1, F.col("_kind") == 2
     aggs = []
     for w in windows:
-        inside = age_micros <= F.lit(w * MICROS_PER_DAY)
-        v = F.when(inside, F.col("value"))
-        aggs += [F.count_if(inside).alias(f"n{w}"), F.sum(v).alias(f"s{w}"),
-                 F.max(v).alias(f"m{w}"), F.min(F.when(inside, age_micros)).alias(f"a{w}")]
-    per_metric = paired.groupBy("app_id", "metric").agg(*aggs)
-    grid = anchors.select("app_id", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
-    cells = F.array(*[F.struct(F.lit(w).alias("window_days"), F.col(f"n{w}").alias("n"),
-                               F.col(f"s{w}").alias("s"), F.col(f"m{w}").alias("m"),
-                               F.col(f"a{w}").alias("a")) for w in windows])
-    long = grid.join(per_metric, ["app_id", "metric"], "left").select(
-        "app_id", "metric", F.inline(cells))
-    n_obs = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+        span = w * MICROS_PER_DAY
+        in_own = order.rangeBetween(-span, -1)
+        in_prev = order.rangeBetween(width - span, Window.unboundedFollowing)
+        parts = []
+        for flag, frame in ((is_own, in_own), (is_prev, in_prev)):
+            v = F.when(flag, F.col("value"))
+            parts.append((F.count(v).over(frame), F.sum(v).over(frame), F.max(v).over(frame),
+                          F.max(F.when(flag, F.col("_orig"))).over(frame)))
+        (n1, s1, m1, l1), (n2, s2, m2, l2) = parts
+        aggs.append(F.struct(F.lit(w).alias("window_days"), (n1 + n2).alias("n"),
+                             F.when(n1 + n2 > 0, F.coalesce(s1, F.lit(0.0)) + F.coalesce(s2, F.lit(0.0))).alias("s"),
+                             F.greatest(m1, m2).alias("m"), F.greatest(l1, l2).alias("last")))
+    counted = timeline.select("app_id", "metric", "_t", "_kind", F.array(*aggs).alias("_cells"))
+    long = counted.where(F.col("_kind") == 0).select("app_id", "metric", "_t", F.inline("_cells"))
+    n_obs = F.col("n").cast("bigint")
     some = n_obs > 0
     return long.select(
         "app_id", "metric", F.col("window_days").cast("int"), n_obs.alias("n_obs"),
         F.when(some, F.col("s")).alias("sum_value"),
         F.when(some, F.col("s") / n_obs).alias("mean_value"),
         F.when(some, F.col("m")).alias("max_value"),
-        F.when(some, F.floor(F.col("a") / MICROS_PER_DAY)).cast("int").alias("days_since_last"))
+        F.when(some, F.floor((F.col("_t") - F.col("last")) / MICROS_PER_DAY)).cast("int").alias("days_since_last"))
 
 
 def entity_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,3 +30,43 @@ def test_psi_identical_samples_is_zero(spark, sf_small):
     apps = history.applications(spark, sf_small)
     got = stability(apps, apps, predictors.FEATURE_EDGES).collect()
     assert all(abs(r.psi) < 1e-12 for r in got)
+
+
+def test_entity_features_edges_equal_brute_force(spark):
+    import datetime as dt
+    import math
+    import random
+
+    day = dt.timedelta(days=1)
+    base = dt.datetime(2022, 1, 1)
+    rng = random.Random(4)
+    apps = [(i, 1 if i < 30 else 2, base + dt.timedelta(days=rng.randint(0, 900), seconds=rng.randint(0, 86399)))
+            for i in range(40)]  # customer 1 holds most applications
+    hist = []
+    for _, cust, t in apps[:10]:
+        # Exactly at the application (never counts) and exactly one window back (counts).
+        hist += [(cust, t, "m1", 1.0), (cust, t - 30 * day, "m1", 2.0), (cust, t - 365 * day, "m2", 3.0),
+                 (cust, t - 365 * day - dt.timedelta(microseconds=1), "m2", 4.0)]
+    for _ in range(600):
+        hist.append((rng.choice([1, 1, 2, 3]), base + dt.timedelta(days=rng.randint(-400, 900), seconds=rng.randint(0, 86399)),
+                     rng.choice(["m1", "m2"]), rng.choice([rng.uniform(-5, 5), float("nan"), None])))
+    hist += hist[:20]  # exact repeats count once
+    a_df = spark.createDataFrame(apps, "app_id long, customer_id long, applied_ts timestamp")
+    h_df = spark.createDataFrame([(c, t, "bureau", m, v) for c, t, m, v in hist],
+                                 "customer_id long, observed_ts timestamp, source string, metric string, value double")
+    got = {(r.app_id, r.metric, r.window_days): r for r in history.entity_features_of(a_df, h_df).collect()}
+    distinct = set((c, t, m, v if v is None or not math.isnan(v) else "nan") for c, t, m, v in hist)
+    usable = [(c, t, m, v) for c, t, m, v in distinct if v is not None and v != "nan"]
+    assert len(got) == len(apps) * 2 * 3
+    for app_id, cust, t in apps:
+        for m in ("m1", "m2"):
+            for w in (30, 90, 365):
+                inside = [(ts, v) for c, ts, mm, v in usable if c == cust and mm == m and t - w * day <= ts < t]
+                r = got[(app_id, m, w)]
+                assert r.n_obs == len(inside)
+                if inside:
+                    assert math.isclose(r.sum_value, sum(v for _, v in inside), abs_tol=1e-9)
+                    assert r.max_value == max(v for _, v in inside)
+                    assert r.days_since_last == (t - max(ts for ts, _ in inside)) // day
+                else:
+                    assert r.sum_value is None and r.max_value is None and r.days_since_last is None
