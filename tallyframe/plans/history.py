@@ -61,18 +61,22 @@ def entity_features_of(apps: DataFrame, history: DataFrame,
     t = F.unix_micros("observed_ts")
     rows = once.where(usable(F.col("value")) & F.col("metric").isNotNull()).select(
         "customer_id", "metric", t.alias("_t"), "value")
-    own = rows.select("customer_id", "metric", F.floor(F.col("_t") / width).alias("_b"), "_t",
-                      F.lit(1).alias("_kind"), "value", F.col("_t").alias("_orig"),
-                      F.lit(None).cast("bigint").alias("app_id"))
-    prev = rows.select("customer_id", "metric", (F.floor(F.col("_t") / width) + 1).alias("_b"),
-                       (F.col("_t") + width).alias("_t"), F.lit(2).alias("_kind"), "value",
-                       F.col("_t").alias("_orig"), F.lit(None).cast("bigint").alias("app_id"))
+    # Each history row twice from one scan: in its own bucket (kind 1) and
+    # shifted into the next one (kind 2).
+    bucket = F.floor(F.col("_t") / width)
+    copies = rows.select(
+        "customer_id", "metric", "value", F.col("_t").alias("_orig"),
+        F.inline(F.array(
+            F.struct(bucket.alias("_b"), F.col("_t").alias("_t"), F.lit(1).alias("_kind")),
+            F.struct((bucket + 1).alias("_b"), (F.col("_t") + width).alias("_t"), F.lit(2).alias("_kind")))))
+    history_rows = copies.select("customer_id", "metric", "_b", "_t", "_kind", "value", "_orig",
+                                 F.lit(None).cast("bigint").alias("app_id"))
     a = F.unix_micros("applied_ts")
     anchors = apps.select(
         "customer_id", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"),
         F.floor(a / width).alias("_b"), a.alias("_t"), F.lit(0).alias("_kind"),
         F.lit(None).cast("double").alias("value"), F.lit(None).cast("bigint").alias("_orig"), "app_id")
-    timeline = anchors.unionByName(own).unionByName(prev)
+    timeline = anchors.unionByName(history_rows)
     order = Window.partitionBy("customer_id", "metric", "_b").orderBy("_t")
     is_own, is_prev = F.col("_kind") == 1, F.col("_kind") == 2
     aggs = []
