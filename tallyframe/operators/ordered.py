@@ -6,23 +6,22 @@ with a partitioned window, and shifted by the running total of the
 bucket sizes. Only the table of bucket sizes (one row per bucket) goes
 through an unpartitioned window.
 
-Bucket boundaries come from a deterministic hash sample of the sort keys,
-so a recomputed task sees the same boundaries.
+Every table takes this path, whatever its size. The number of buckets is
+the session's number of shuffle partitions. Bucket boundaries come from a
+hash sample of the sort keys of fixed size per bucket, so a recomputed task
+sees the same boundaries and neither the sample nor the boundaries grow
+with the table.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-ROWS_PER_BUCKET = 2_000_000
 SAMPLES_PER_BUCKET = 64
-
-
 STRIDE = 64
 
 
@@ -53,29 +52,18 @@ def _bucket_expr(key: Column, boundaries: list, key_type: DataType) -> Column:
 
 
 def ordered_position(df: DataFrame, keys: Sequence[Column], name: str = "position",
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Add a 0-based, gap-free position by ``keys`` ascending.
 
     ``keys`` must be non-null and together unique per row, so positions are
-    repeatable.
+    repeatable. ``buckets`` overrides the number of range buckets.
     """
-    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
-    keyed = df.withColumn("_key", key)
-    total = keyed.count()
-    n_buckets = max(1, math.ceil(total / rows_per_bucket))
-    boundaries: list = []
-    if n_buckets > 1:
-        modulus = max(1, total // (n_buckets * SAMPLES_PER_BUCKET))
-        sample = (keyed.where(F.pmod(F.xxhash64("_key"), F.lit(modulus)) == 0)
-                  .select("_key").orderBy("_key").collect())
-        step = max(1, len(sample) // n_buckets)
-        boundaries = [tuple(r["_key"]) for r in sample[step::step]]
-    if not boundaries:
-        # One bucket, at most rows_per_bucket rows: number them directly.
-        numbered = keyed.withColumn("_rn", F.row_number().over(Window.orderBy("_key")))
-        return (numbered.withColumn(name, (F.col("_rn") - 1).cast("bigint"))
-                .drop("_key", "_rn"))
-    bucketed = keyed.withColumn("_bucket", _bucket_expr(F.col("_key"), boundaries,
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_key", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]))
+    picked = keyed.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(buckets * SAMPLES_PER_BUCKET)
+    sample = picked.orderBy("_key").collect()
+    boundaries = [sample[i * len(sample) // buckets]["_key"] for i in range(1, buckets)] if sample else []
+    bucketed = keyed.withColumn("_bucket", _bucket_expr(F.col("_key"), sorted(set(boundaries)),
                                                         keyed.schema["_key"].dataType))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -159,7 +147,7 @@ def carry_last(df: DataFrame, partition_cols: Sequence[str], order_col: str, val
 
 
 def group_position(df: DataFrame, group_keys: Sequence[Column], order_keys: Sequence[Column],
-                   name: str = "position", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   name: str = "position", buckets: int | None = None) -> DataFrame:
     """0-based position inside each group by ``order_keys``.
 
     Runs one global ordered scan over (group, order) and subtracts each
@@ -168,7 +156,7 @@ def group_position(df: DataFrame, group_keys: Sequence[Column], order_keys: Sequ
     """
     keyed = df.withColumn("_gkey", F.struct(*[k.alias(f"g{i}") for i, k in enumerate(group_keys)]))
     ranked = ordered_position(keyed, [F.col("_gkey"), *order_keys], name="_gpos",
-                              rows_per_bucket=rows_per_bucket)
+                              buckets=buckets)
     starts = ranked.groupBy("_gkey").agg(F.min("_gpos").alias("_gstart"))
     return (ranked.join(starts, "_gkey")
             .withColumn(name, F.col("_gpos") - F.col("_gstart"))
@@ -182,18 +170,18 @@ def trailing_count(df: DataFrame, partition_cols: Sequence[str], micros: Column,
 
     Rows are cut into width-wide buckets. A row's window covers the earlier
     part of its own bucket and the tail of the previous bucket, so each
-    bucket is counted together with a shifted copy of the previous one:
-    each task holds at most two buckets of one partition, however many rows
-    the partition has in total, and no pairs of rows are formed.
+    bucket is counted together with a shifted copy of the previous one. Both
+    parts are growing frames, the second in descending time order, so the
+    work is linear in the rows of a bucket.
     """
     parts = list(partition_cols)
     base = df.withColumn("_t", micros).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
     own = base.select(*parts, "_b", "_t", F.lit(True).alias("_own"), F.struct(*df.columns).alias("_row"))
     prev = base.select(*parts, (F.col("_b") + 1).alias("_b"), (F.col("_t") + F.lit(width)).alias("_t"),
                        F.lit(False).alias("_own"), F.lit(None).cast(own.schema["_row"].dataType).alias("_row"))
-    w = Window.partitionBy(*parts, "_b").orderBy("_t")
-    upto = w.rangeBetween(Window.unboundedPreceding, 0)
-    after = w.rangeBetween(1, Window.unboundedFollowing)
+    bucket = Window.partitionBy(*parts, "_b")
+    upto = bucket.orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    after = bucket.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, -1)
     counted = own.unionByName(prev).select(
         "_own", "_row",
         (F.count_if(F.col("_own")).over(upto) + F.count_if(~F.col("_own")).over(after)).alias(name))

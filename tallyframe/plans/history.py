@@ -46,55 +46,47 @@ def entity_features_of(apps: DataFrame, history: DataFrame,
     """Per (app_id, metric, window): count, sum, mean, max and days since the
     latest usable history row in [applied_ts - window, applied_ts).
 
-    No application is paired with history rows. History of each customer
-    and metric is cut into buckets as wide as the widest window; an
+    No application is paired with history rows. For each window, the history
+    of a customer and metric is cut into buckets as wide as the window; an
     application sees the earlier part of its own bucket and, through a copy
-    shifted forward by one bucket, the tail of the previous one. Range
-    frames over event time then give every window's aggregates in one sort
-    per (customer, metric, bucket), so the work grows with the rows, not
-    with applications times history rows of a customer.
+    shifted forward by one bucket, the tail of the previous one. Both parts
+    are growing frames, the second in descending time order, so the work is
+    linear in the rows of a customer.
     """
     once = history_once(history)
     metrics = sorted(r.metric for r in once.select("metric").distinct().collect()
                      if r.metric is not None)
-    width = max(windows) * MICROS_PER_DAY
-    t = F.unix_micros("observed_ts")
+    spans = F.array(*[F.lit(w * MICROS_PER_DAY) for w in windows])
     rows = once.where(usable(F.col("value")) & F.col("metric").isNotNull()).select(
-        "customer_id", "metric", t.alias("_t"), "value")
+        "customer_id", "metric", "value", F.unix_micros("observed_ts").alias("_orig"), F.explode(spans).alias("_span"))
     # Each history row twice from one scan: in its own bucket (kind 1) and
     # shifted into the next one (kind 2).
-    bucket = F.floor(F.col("_t") / width)
-    copies = rows.select(
-        "customer_id", "metric", "value", F.col("_t").alias("_orig"),
+    bucket = F.floor(F.col("_orig") / F.col("_span"))
+    history_rows = rows.select(
+        "customer_id", "metric", "_span", "value", "_orig", F.lit(None).cast("bigint").alias("app_id"),
         F.inline(F.array(
-            F.struct(bucket.alias("_b"), F.col("_t").alias("_t"), F.lit(1).alias("_kind")),
-            F.struct((bucket + 1).alias("_b"), (F.col("_t") + width).alias("_t"), F.lit(2).alias("_kind")))))
-    history_rows = copies.select("customer_id", "metric", "_b", "_t", "_kind", "value", "_orig",
-                                 F.lit(None).cast("bigint").alias("app_id"))
-    a = F.unix_micros("applied_ts")
+            F.struct(bucket.alias("_b"), F.col("_orig").alias("_t"), F.lit(1).alias("_kind")),
+            F.struct((bucket + 1).alias("_b"), (F.col("_orig") + F.col("_span")).alias("_t"), F.lit(2).alias("_kind")))))
     anchors = apps.select(
         "customer_id", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"),
-        F.floor(a / width).alias("_b"), a.alias("_t"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("double").alias("value"), F.lit(None).cast("bigint").alias("_orig"), "app_id")
-    timeline = anchors.unionByName(history_rows)
-    order = Window.partitionBy("customer_id", "metric", "_b").orderBy("_t")
-    is_own, is_prev = F.col("_kind") == 1, F.col("_kind") == 2
-    aggs = []
-    for w in windows:
-        span = w * MICROS_PER_DAY
-        in_own = order.rangeBetween(-span, -1)
-        in_prev = order.rangeBetween(width - span, Window.unboundedFollowing)
-        parts = []
-        for flag, frame in ((is_own, in_own), (is_prev, in_prev)):
-            v = F.when(flag, F.col("value"))
-            parts.append((F.count(v).over(frame), F.sum(v).over(frame), F.max(v).over(frame),
-                          F.max(F.when(flag, F.col("_orig"))).over(frame)))
-        (n1, s1, m1, l1), (n2, s2, m2, l2) = parts
-        aggs.append(F.struct(F.lit(w).alias("window_days"), (n1 + n2).alias("n"),
-                             F.when(n1 + n2 > 0, F.coalesce(s1, F.lit(0.0)) + F.coalesce(s2, F.lit(0.0))).alias("s"),
-                             F.greatest(m1, m2).alias("m"), F.greatest(l1, l2).alias("last")))
-    counted = timeline.select("app_id", "metric", "_t", "_kind", F.array(*aggs).alias("_cells"))
-    long = counted.where(F.col("_kind") == 0).select("app_id", "metric", "_t", F.inline("_cells"))
+        F.unix_micros("applied_ts").alias("_t"), "app_id").select("*", F.explode(spans).alias("_span")).select(
+        "customer_id", "metric", "_span", F.lit(None).cast("double").alias("value"),
+        F.lit(None).cast("bigint").alias("_orig"), "app_id", F.floor(F.col("_t") / F.col("_span")).alias("_b"), "_t",
+        F.lit(0).alias("_kind"))
+    bucket_rows = Window.partitionBy("customer_id", "metric", "_span", "_b")
+    in_own = bucket_rows.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    in_previous = bucket_rows.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, 0)
+    parts = []
+    for kind, frame in ((1, in_own), (2, in_previous)):
+        of_kind = F.col("_kind") == kind
+        v = F.when(of_kind, F.col("value"))
+        parts.append((F.count(v).over(frame), F.sum(v).over(frame), F.max(v).over(frame),
+                      F.max(F.when(of_kind, F.col("_orig"))).over(frame)))
+    (n1, s1, m1, l1), (n2, s2, m2, l2) = parts
+    long = anchors.unionByName(history_rows).select(
+        "app_id", "metric", "_t", "_kind", (F.col("_span") / MICROS_PER_DAY).alias("window_days"), (n1 + n2).alias("n"),
+        (F.coalesce(s1, F.lit(0.0)) + F.coalesce(s2, F.lit(0.0))).alias("s"),
+        F.greatest(m1, m2).alias("m"), F.greatest(l1, l2).alias("last")).where(F.col("_kind") == 0)
     n_obs = F.col("n").cast("bigint")
     some = n_obs > 0
     return long.select(

@@ -89,7 +89,7 @@ def test_positions_across_buckets(spark, sf_small):
     from tallyframe.operators.ordered import ordered_position
     entries = catalog.load_entries(spark, sf_small)
     one = {r.entry_id: r.position for r in
-           ordered_position(entries, [F.col("entry_id")], rows_per_bucket=10**9).collect()}
+           ordered_position(entries, [F.col("entry_id")], buckets=1).collect()}
     many = {r.entry_id: r.position for r in
-            ordered_position(entries, [F.col("entry_id")], rows_per_bucket=17).collect()}
+            ordered_position(entries, [F.col("entry_id")], buckets=60).collect()}
     assert one == many

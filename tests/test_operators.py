@@ -47,7 +47,7 @@ def test_ordered_position_over_many_buckets(spark):
 
     from tallyframe.operators.ordered import ordered_position
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"), F.col("id"))
-    out = ordered_position(df, [F.col("v"), F.col("id")], rows_per_bucket=40)
+    out = ordered_position(df, [F.col("v"), F.col("id")], buckets=125)
     rows = sorted((r.v, r.id, r.position) for r in out.collect())
     assert [p for _, _, p in rows] == list(range(5000))
 
@@ -58,7 +58,7 @@ def test_group_position_over_many_buckets(spark):
     from tallyframe.operators.ordered import group_position
     rows = [(i % 3 if i % 10 else 0, (i * 37 % 101) / 7.0, i) for i in range(1500)]  # group 0 is hot
     df = spark.createDataFrame(rows, "g long, score double, id long")
-    out = group_position(df, [F.col("g")], [-F.col("score"), F.col("id")], rows_per_bucket=50)
+    out = group_position(df, [F.col("g")], [-F.col("score"), F.col("id")], buckets=30)
     got = {r.id: r.position for r in out.collect()}
     for g in (0, 1, 2):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
