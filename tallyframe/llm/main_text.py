@@ -22,6 +22,7 @@ from html import unescape
 from itertools import chain
 from zlib import compress, decompress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

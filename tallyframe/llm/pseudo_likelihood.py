@@ -35,7 +35,7 @@ FREQUENT, HASHED = 4096, 1024
 SIDE, WIDTH, HIDDEN, CLASSES = 2, 16, 32, 64
 #: One place in so many is masked in training.
 MASK_EVERY = 7
-STEP, PLACES = 0.05, 1024
+STEP, PLACES = 0.05, 256
 #: Partial sums of the trained copies that reach the driver.
 SUMS = 16
 SHAPES = {"words": (FREQUENT + HASHED + 1, WIDTH), "inner": (2 * SIDE * WIDTH, HIDDEN), "inner_bias": (1, HIDDEN),
