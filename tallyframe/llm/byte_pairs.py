@@ -32,7 +32,7 @@ from tallyframe.llm import tables
 #: The split pattern of byte-level vocabularies: English clitics, then letters, digits, other signs and white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded words that a worker remembers, to bound its memory.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Stands in the symbol list where a symbol was merged into the one before.
 GONE = 0xFFFFFFFF
 VOCABULARY_FILE = "byte_bpe_50k.json"

@@ -136,7 +136,7 @@ def whole_windows(words: Words, size: int) -> np.ndarray:
     return at[at + size <= np.repeat(words.first[1:], np.diff(words.first))[: len(at)]]
 
 
-def in_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20):
+def in_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20):
     """The batch in slices of about ``max_bytes`` of text (one longer text stays whole), to bound working memory."""
     sizes = np.diff(utf8(batch.column(column))[1])
     part = np.cumsum(sizes) // max_bytes
