@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.llm import tables
 from tallyframe.llm.words import LOWER, in_slices, mix, utf8
@@ -135,25 +136,31 @@ def train_filters(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     return LanguageFilters(languages, table)
 
 
-def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Language of every text: the id column, ``lang_pred`` and ``score`` (0 to 1, the lead over the next language)."""
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+def _identified(texts: DataFrame, filters: LanguageFilters, keep: list[str]) -> DataFrame:
+    """``lang_pred`` and ``score`` of each ``text``, beside the columns to ``keep``."""
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in in_slices(b, "text")):
             names, score = shared.value.predict(part["text"])
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(names, pa.string()), pa.array(score)],
-                                             ["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(score), *(part[c] for c in keep)],
+                                             ["lang_pred", "score", *keep])
+
+    found = StructType.fromDDL("lang_pred string, score double")
+    return texts.mapInArrow(run, StructType([*found.fields, *(texts.schema[c] for c in keep)]))
 
+
+def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Language of every text: the id column, ``lang_pred`` and ``score`` (0 to 1, the lead over the next language)."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, tables.with_key(texts, "id", "lang_pred string, score double")).withColumnRenamed(
-        "id", id_col)
+    return _identified(texts, filters, ["id"]).select(F.col("id").alias(id_col), "lang_pred", "score")
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text has a language, unchanged."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return identify(rows, filters, "row").where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
+    return _identified(rows, filters, ["row", "text"]).where(F.col("lang_pred") != UNKNOWN).select(
+        *[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def held_out() -> Column:

@@ -73,7 +73,8 @@ def _full_runs(window: int):
     reach = window - _plan(window)[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (s for b in batches for s in in_slices(b, "text")):
+        near = (b.filter(b["places"].is_valid()) for b in batches)
+        for part in (s for b in near for s in in_slices(b, "text")):
             words = split(part["text"], NON_SPACE)
             at = whole_windows(words, window)
             at = at[_marked(words, part["places"], reach, 1)[at]]
@@ -120,7 +121,8 @@ def _cut(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
 
     anchors = texts.select("id", "text").mapInArrow(_anchors(window), schema)
     near = places(anchors.join(in_several(anchors), "run"))
-    full = texts.join(near, "id").mapInArrow(_full_runs(window), schema)
+    # An outer join, as below, so that Spark shuffles the texts once for both.
+    full = texts.join(near, "id", "left").mapInArrow(_full_runs(window), schema)
     later = places(full.join(in_several(full), "run").where("id > oldest"))
     return texts.join(later, "id", "left").mapInArrow(
         _without_runs(window), tables.with_key(texts, "row", "n_words long, n_removed long, text string"))
