@@ -18,17 +18,17 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from itertools import chain
 from zlib import compress, decompress
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import tables
-from tallyframe.llm.words import NON_SPACE, split, windows
+from tallyframe.operators.ordered import range_bucket
 
 #: Comments, elements whose content is no text, and tags; an unclosed one reaches to the end of the page.
 MARKUP = re.compile(
@@ -130,9 +130,7 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html in batch["html"]:
             lines = page_lines(html.as_py() or "")
             keep = "content" if any(kind == "content" for _, kind in lines) else "open"
-            texts = split(pa.array([text for text, _ in lines], pa.string()), NON_SPACE)
-            hashes = [int(windows(texts.hash[low:high], high - low).view(np.int64)[0])
-                      for low, high in zip(texts.first[:-1], texts.first[1:])]
+            hashes = [int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True) for text, _ in lines]
             kept = [(i, text) for i, (text, kind) in enumerate(lines) if kind == keep]
             # Packed, since the texts are most of what the sort moves.
             rows.append((hashes, compress("\n".join(text for _, text in kept).encode(), 1),
@@ -186,7 +184,7 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: the id and URL columns, ``text`` and ``n_template``, the lines shared with the nearest page.
 
-    A page at the edge of a sorted partition has its neighbour on the other
+    A page at the edge of a sorted range may have its neighbour on the other
     side only.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
@@ -198,9 +196,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     lines = source.mapInArrow(
         _read_pages, f"page {source.schema['page'].dataType.simpleString()}, host string, path string, lines array<long>, "
                      "kept binary, open array<int>")
-    order = ["host", "path", "page.url", "page.id"]
+    # Range boundaries come from the URLs alone, so that no page is parsed twice.
+    known = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
+    order = [F.col("host"), F.col("path"), known("page.url"), known("page.id")]
+    bucket = range_bucket(source.select("page", "host", "path"), order)[1]
     kind = pages.schema[id_col].dataType.simpleString()
-    return lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    return lines.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket", *order).drop("bucket").mapInArrow(
         _difference, f"id {kind}, url string, text string, n_template int").withColumnsRenamed({"id": id_col, "url": url_col})
 
 

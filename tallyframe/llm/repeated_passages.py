@@ -88,7 +88,9 @@ def _without_runs(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in in_slices(b, "text")):
             words = split(part["text"], NON_SPACE)
-            gone = _marked(words, part["places"], 0, window)
+            size = np.repeat(np.diff(words.first), np.diff(words.first))
+            copy = part["copy"].fill_null(False).to_numpy(zero_copy_only=False)[words.text_of_word()]
+            gone = _marked(words, part["places"], 0, window) | copy & (size >= window)
             total, removed = np.diff(words.first), np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
             # A removed word takes the space behind it along, up to the next word or the text's end.
             limit = words.text_begin[1:][words.text_of_word()]
@@ -119,12 +121,17 @@ def _cut(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
     def places(runs: DataFrame) -> DataFrame:
         return runs.groupBy("id").agg(F.collect_set("place").alias("places"))
 
+    # An exact copy repeats the first document of its kind throughout, and needs no search.
+    same = [F.xxhash64("text").alias("x"), F.crc32("text").alias("y"), F.octet_length("text").alias("z")]
+    digests = texts.where("text is not null and id is not null").select("id", *same)
+    firsts = digests.groupBy("x", "y", "z").agg(F.min("id").alias("oldest"), F.max("id").alias("newest")).where("oldest < newest")
+    copies = digests.join(firsts, ["x", "y", "z"]).where("id > oldest").select("id", F.lit(True).alias("copy")).distinct()
     anchors = texts.select("id", "text").mapInArrow(_anchors(window), schema)
-    near = places(anchors.join(in_several(anchors), "run"))
+    near = places(anchors.join(in_several(anchors), "run")).join(copies, "id", "left_anti")
     # An outer join, as below, so that Spark shuffles the texts once for both.
     full = texts.join(near, "id", "left").mapInArrow(_full_runs(window), schema)
     later = places(full.join(in_several(full), "run").where("id > oldest"))
-    return texts.join(later, "id", "left").mapInArrow(
+    return texts.join(later.join(copies, "id", "full"), "id", "left").mapInArrow(
         _without_runs(window), tables.with_key(texts, "row", "n_words long, n_removed long, text string"))
 
 
