@@ -51,6 +51,20 @@ def _bucket_expr(key: Column, boundaries: list, key_type: DataType) -> Column:
     return F.when(stretch == 0, F.lit(0)).otherwise(start - 1 + inside)
 
 
+def range_bucket(df: DataFrame, keys: Sequence[Column], buckets: int | None = None) -> tuple[Column, Column]:
+    """The struct of ``keys`` and its range bucket, as columns of ``df``.
+
+    ``buckets`` overrides the session's number of shuffle partitions.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+    keyed = df.select(key.alias("_key"))
+    picked = keyed.orderBy(F.xxhash64("_key"), "_key").limit(buckets * SAMPLES_PER_BUCKET)
+    sample = picked.orderBy("_key").collect()
+    boundaries = {sample[i * len(sample) // buckets]["_key"] for i in range(1, buckets)} if sample else set()
+    return key, _bucket_expr(key, sorted(boundaries), keyed.schema["_key"].dataType)
+
+
 def ordered_position(df: DataFrame, keys: Sequence[Column], name: str = "position",
                      buckets: int | None = None) -> DataFrame:
     """Add a 0-based, gap-free position by ``keys`` ascending.
@@ -58,13 +72,8 @@ def ordered_position(df: DataFrame, keys: Sequence[Column], name: str = "positio
     ``keys`` must be non-null and together unique per row, so positions are
     repeatable. ``buckets`` overrides the number of range buckets.
     """
-    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_key", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]))
-    picked = keyed.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(buckets * SAMPLES_PER_BUCKET)
-    sample = picked.orderBy("_key").collect()
-    boundaries = [sample[i * len(sample) // buckets]["_key"] for i in range(1, buckets)] if sample else []
-    bucketed = keyed.withColumn("_bucket", _bucket_expr(F.col("_key"), sorted(set(boundaries)),
-                                                        keyed.schema["_key"].dataType))
+    key, bucket = range_bucket(df, keys, buckets)
+    bucketed = df.withColumns({"_key": key, "_bucket": bucket})
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_bucket",
