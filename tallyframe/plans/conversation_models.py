@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -79,7 +79,8 @@ def sentiment_classifier_of(turns: DataFrame):
 def sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positive, neutral or negative for every customer turn; saves the model."""
     preds, model, _, _ = sentiment_classifier_of(read_table(spark, base_dir, "collection_turns"))
-    save_model(spark, model, "sentiment_classifier")
+    # The first stage encodes human labels, which rows to be scored lack.
+    save_model(spark, PipelineModel(stages=model.stages[1:]), "sentiment_classifier")
     return preds
 
 
@@ -120,9 +121,9 @@ def collections_payment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     train = labelled.where(F.col("outcome_month") < F.lit(CURE_TRAIN_BEFORE))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                             elasticNetParam=0.5, maxIter=100)
-    model, fills = fit_classifier(train, PAY_NUMERIC, PAY_CATEGORICAL, lr)
+    model = fit_classifier(train, PAY_NUMERIC, PAY_CATEGORICAL, lr)
     save_model(spark, model, "collections_payment_model")
-    scored = positive_probability(model, fills, design, ["contact_id", "outcome_month"], name="p_pay")
+    scored = positive_probability(model, design, ["contact_id", "outcome_month"], name="p_pay")
     ranked = group_position(scored, [F.col("outcome_month")], [-F.col("p_pay"), F.col("contact_id")],
                             name="_pos")
     out = ranked.select("contact_id", "p_pay", (F.col("_pos") + 1).cast("bigint").alias("priority"))

@@ -87,11 +87,11 @@ def held_out_auc(scored: DataFrame, score: str = "pd", label: str = "label") ->
     return None if row is None else row["auc"]
 
 
-def coefficient_table(spark: SparkSession, model, fills, sample: DataFrame) -> DataFrame:
+def coefficient_table(spark: SparkSession, model, sample: DataFrame) -> DataFrame:
     """Intercept and one coefficient per assembled feature slot."""
-    from tallyframe.plans.modeling import impute, vector_names
+    from tallyframe.plans.modeling import vector_names
     lr = model.stages[-1]
-    names = vector_names(model.transform(impute(sample.limit(1), fills)), "features")
+    names = vector_names(model.transform(sample.limit(1)), "features")
     coefs = [float(c) for c in lr.coefficients.toArray()]
     rows = [("intercept", float(lr.intercept))] + list(zip(names, coefs))
     return spark.createDataFrame(rows, "feature string, coefficient double")
@@ -103,10 +103,10 @@ def elastic_net_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     Saves the model and its coefficient table."""
     design, numeric = credit_design(spark, base_dir)
     train, _ = split(design)
-    model, fills = fit_classifier(train, numeric, CATEGORICAL, elastic_net())
+    model = fit_classifier(train, numeric, CATEGORICAL, elastic_net())
     save_model(spark, model, "elastic_net_scorecard")
-    publish(coefficient_table(spark, model, fills, train), "elastic_net_coefficients")
-    return positive_probability(model, fills, design, ["app_id"])
+    publish(coefficient_table(spark, model, train), "elastic_net_coefficients")
+    return positive_probability(model, design, ["app_id"])
 
 
 def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,9 +119,9 @@ def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=4, stepSize=0.1,
                         maxIter=100, subsamplingRate=0.8, featureSubsetStrategy="sqrt",
                         minInstancesPerNode=20, seed=SEED)
-    model, fills = fit_classifier(train, numeric, CATEGORICAL, gbt)
+    model = fit_classifier(train, numeric, CATEGORICAL, gbt)
     save_model(spark, model, "boosted_trees")
-    return positive_probability(model, fills, design, ["app_id"])
+    return positive_probability(model, design, ["app_id"])
 
 
 MLP_LAYERS = [128, 64, 32]
@@ -140,7 +140,7 @@ def mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     weight decay. ReLU, dropout and focal loss are not available in
     MLlib."""
     from pyspark.ml import PipelineModel
-    from tallyframe.plans.modeling import fit_features, impute
+    from tallyframe.plans.modeling import fit_features
     design, numeric = credit_design(spark, base_dir)
     apps = applications(spark, base_dir)
     thin = no_hit_population_of(apps, read_table(spark, base_dir, "credit_history")).select("app_id")
@@ -148,8 +148,8 @@ def mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = design.join(thin, "app_id", "left_semi")
     train, _ = split(rows)
     train = balance_classes(train)
-    features, fills, width = fit_features(train, numeric, CATEGORICAL)
-    encoded = features.transform(impute(train, fills))
+    features, width = fit_features(train, numeric, CATEGORICAL)
+    encoded = features.transform(train)
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True,
                             withStd=True).fit(encoded)
     mlp = MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label",
@@ -157,7 +157,7 @@ def mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
                                          seed=SEED).fit(scaler.transform(encoded))
     model = PipelineModel(stages=[*features.stages, scaler, mlp])
     save_model(spark, model, "mlp_classifier")
-    return positive_probability(model, fills, rows, ["app_id"])
+    return positive_probability(model, rows, ["app_id"])
 
 
 def balance_classes(train: DataFrame, label: str = "label") -> DataFrame:
@@ -184,9 +184,9 @@ def _fold_scores(design, numeric, estimators: dict[str, object]) -> DataFrame:
 
     def run(job):
         fold, (name, estimator) = job
-        model, fills = fit_classifier(dev.where(F.col("fold") != fold), numeric, CATEGORICAL, estimator)
+        model = fit_classifier(dev.where(F.col("fold") != fold), numeric, CATEGORICAL, estimator)
         held = dev.where(F.col("fold") == fold)
-        return (positive_probability(model, fills, held, ["fold", "label"])
+        return (positive_probability(model, held, ["fold", "label"])
                 .withColumn("trial", F.lit(name)))
 
     jobs = [(f, item) for f in range(N_FOLDS) for item in estimators.items()]
@@ -244,8 +244,8 @@ def marginal_gini_of(design: DataFrame, numeric: list[str]) -> DataFrame:
     spark = design.sparkSession
 
     def gini(num, cat):
-        model, fills = fit_classifier(train, num, cat, elastic_net())
-        auc = held_out_auc(positive_probability(model, fills, held, ["label"]))
+        model = fit_classifier(train, num, cat, elastic_net())
+        auc = held_out_auc(positive_probability(model, held, ["label"]))
         return None if auc is None else 2 * auc - 1
 
     base = gini(MARGINAL_BASE, [])
@@ -280,9 +280,9 @@ def rolling_retrain_of(design: DataFrame, numeric: list[str]) -> DataFrame:
     def run(month):
         train = dev.where(F.add_months("app_month", 13) <= F.lit(month))
         evaluate = dev.where(F.col("app_month") == F.lit(month))
-        model, fills = fit_classifier(train, numeric, CATEGORICAL, elastic_net())
+        model = fit_classifier(train, numeric, CATEGORICAL, elastic_net())
         save_model(spark, model, f"rolling_retrain/{month.isoformat()}")
-        scored = positive_probability(model, fills, evaluate, ["label"]).withColumn("month", F.lit(month))
+        scored = positive_probability(model, evaluate, ["label"]).withColumn("month", F.lit(month))
         return scored, train.count()
 
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -322,9 +322,9 @@ def scorecard_development(spark: SparkSession, base_dir: str) -> DataFrame:
     attrs = [c for c in chosen if c in design.columns] or ["bureau_score"]
     features = [*attrs, "bureau_missing", *history_cols]
     train, held = split(design)
-    model, fills = fit_classifier(train, features, CATEGORICAL, elastic_net())
+    model = fit_classifier(train, features, CATEGORICAL, elastic_net())
     save_model(spark, model, "scorecard")
-    scored = positive_probability(model, fills, development_rows(design),
+    scored = positive_probability(model, development_rows(design),
                                   ["product", "label", "app_date"])
     period = F.when(F.col("app_date") < F.lit(HOLDOUT_FROM), "train").otherwise("holdout")
     scored = scored.withColumn("period", period)

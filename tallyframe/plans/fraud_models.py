@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import utc_hour
 from tallyframe.functions.text import letter_tokens
 from tallyframe.plans.fraud import oversample_of, velocity_features_of
-from tallyframe.plans.modeling import fill_values, impute, save_model
+from tallyframe.plans.modeling import fill_values, imputer, save_model
 from tallyframe.plans.transfers import clean_transfers, labelled_transfers
 from tallyframe.session import cut_lineage
 
@@ -57,6 +57,7 @@ def hybrid_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies"))
     fills = fill_values(train, HYBRID_NUMERIC)
     pipeline = Pipeline(stages=[
+        imputer(fills),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NOTE_FEATURES),
         IDF(inputCol="tf", outputCol="note_vec", minDocFreq=5),
         StringIndexer(inputCol="channel", outputCol="channel_idx", handleInvalid="keep"),
@@ -66,7 +67,7 @@ def hybrid_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                            elasticNetParam=0.5, maxIter=100),
     ])
-    model = pipeline.fit(impute(train, fills))
+    model = pipeline.fit(train)
     save_model(spark, model, "hybrid_fraud")
-    scored = model.transform(impute(design, fills))
+    scored = model.transform(design)
     return scored.select("transfer_id", vector_to_array("probability")[1].alias("p_fraud"))

@@ -2,8 +2,8 @@
 binary classifiers, probability extraction and model persistence.
 
 Imputation values are computed from training rows only (one small
-aggregate) and applied as literals, so held-out and scored rows never leak
-into the fit.
+aggregate), so held-out and scored rows never leak into the fit. They are
+the first stage of every fitted pipeline, so a saved model scores raw rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +28,12 @@ def fill_values(train: DataFrame, numeric: Sequence[str]) -> dict[str, float]:
     return {c: (row[c] if row[c] is not None else 0.0) for c in numeric}
 
 
-def impute(df: DataFrame, fills: dict[str, float]) -> DataFrame:
-    cols = []
-    for c in df.columns:
-        if c in fills:
-            v = F.col(c).cast("double")
-            cols.append(F.when(v.isNull() | F.isnan(v), F.lit(fills[c])).otherwise(v).alias(c))
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols)
+def imputer(fills: dict[str, float]) -> SQLTransformer:
+    """Pipeline stage that turns the filled columns into doubles without null or NaN."""
+    names = ", ".join(f"`{c}`" for c in fills)
+    filled = ", ".join(f"nanvl(coalesce(cast(`{c}` as double), double('NaN')), double('{value!r}')) as `{c}`"
+                       for c, value in fills.items())
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({names}), {filled} FROM __THIS__")
 
 
 def feature_stages(numeric: Sequence[str], categorical: Sequence[str], out: str = "features"):
@@ -51,18 +48,18 @@ def feature_stages(numeric: Sequence[str], categorical: Sequence[str], out: str
 
 
 def fit_classifier(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-                   classifier, extra_stages: Sequence = ()) -> tuple[PipelineModel, dict[str, float]]:
+                   classifier, extra_stages: Sequence = ()) -> PipelineModel:
     """Fit imputation, encoding and ``classifier`` on ``train`` (label column 'label')."""
     fills = fill_values(train, numeric)
-    pipeline = Pipeline(stages=[*feature_stages(numeric, categorical), *extra_stages, classifier])
-    return pipeline.fit(impute(train, fills)), fills
+    pipeline = Pipeline(stages=[imputer(fills), *feature_stages(numeric, categorical), *extra_stages, classifier])
+    return pipeline.fit(train)
 
 
 def fit_features(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]):
-    """Fit imputation and encoding only; returns (model, fills, width)."""
+    """Fit imputation and encoding only; returns (model, width)."""
     fills = fill_values(train, numeric)
-    model = Pipeline(stages=feature_stages(numeric, categorical)).fit(impute(train, fills))
-    return model, fills, vector_width(model.transform(impute(train.limit(1), fills)), "features")
+    model = Pipeline(stages=[imputer(fills), *feature_stages(numeric, categorical)]).fit(train)
+    return model, vector_width(model.transform(train.limit(1)), "features")
 
 
 def vector_width(df: DataFrame, column: str) -> int:
@@ -77,9 +74,9 @@ def vector_names(df: DataFrame, column: str) -> list[str]:
     return [a.get("name", f"slot_{a['idx']}") for a in sorted(slots, key=lambda a: a["idx"])]
 
 
-def positive_probability(model: PipelineModel, fills: dict[str, float], df: DataFrame,
+def positive_probability(model: PipelineModel, df: DataFrame,
                          keep: Sequence[str], name: str = "pd") -> DataFrame:
-    scored = model.transform(impute(df, fills))
+    scored = model.transform(df)
     return scored.select(*keep, vector_to_array("probability")[1].alias(name))
 
 

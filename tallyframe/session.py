@@ -40,9 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, from the session.
 
     Uses the context's checkpoint folder, else the ``spark.checkpoint.dir``
-    setting, else a ``_checkpoints`` folder under the SQL warehouse, which on
-    a cluster is shared storage. The chosen folder is installed on the
-    context so ``DataFrame.checkpoint()`` works.
+    setting, else a ``_checkpoints`` folder under the SQL warehouse. On a
+    cluster, a warehouse on the driver's own disk is refused, since executors
+    can't reach it. The chosen folder is installed on the context so
+    ``DataFrame.checkpoint()`` works.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and (warehouse.startswith("file:") or "://" not in warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -41,6 +41,8 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
         elif found_fields[field.name] != _shape(field.dataType):
             problems.append(f"{field.name}: stored {found_fields[field.name]}, "
                             f"declared {_shape(field.dataType)}")
+    declared_names = {field.name for field in declared.fields}
+    problems += [f"undeclared column {name}" for name in found_fields if name not in declared_names]
     if problems:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
@@ -69,12 +71,11 @@ def read_stream(spark: SparkSession, source_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Open raw table ``name`` as a file stream.
 
-    ``source_dir`` is a folder into which files of this table arrive; only
-    files named ``<name>*.parquet`` are picked up, so several tables may
-    share a landing folder.
+    ``source_dir`` is a folder into which files of this table arrive; files
+    named ``<name>*.parquet`` are picked up, and the part files of folders of
+    that name, so several tables may share a landing folder.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(join_path(source_dir, f"{name}*.parquet"))

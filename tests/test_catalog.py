@@ -93,3 +93,16 @@ def test_positions_across_buckets(spark, sf_small):
     many = {r.entry_id: r.position for r in
             ordered_position(entries, [F.col("entry_id")], buckets=60).collect()}
     assert one == many
+
+
+def test_table_with_another_schema_fails(spark, sf_tiny, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from tallyframe.sources.tables import SchemaMismatch, read_table
+    entries = spark.read.parquet(f"{sf_tiny}/site_entries.parquet")
+    for k, other in enumerate((entries.withColumn("extra", F.lit(1)), entries.drop("slug"),
+                               entries.withColumn("entry_id", F.col("entry_id").cast("string")))):
+        other.write.parquet(f"{tmp_path}/{k}/site_entries.parquet")
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, f"{tmp_path}/{k}", "site_entries")

@@ -69,3 +69,17 @@ def test_tuning_ranks_by_mean_ks(spark, design):
     assert sorted(r.trial for r in rows) == list(range(1, 10))
     best = min(rows, key=lambda r: r.rank)
     assert best.mean_ks == max(r.mean_ks for r in rows)
+
+
+def test_saved_scorecard_scores_raw_rows(spark, sf_small):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from tallyframe.plans.credit_models import credit_design, elastic_net_scorecard
+    from tallyframe.plans.modeling import model_path
+    want = {r.app_id: r.pd for r in elastic_net_scorecard(spark, sf_small).select("app_id", "pd").collect()}
+    loaded = PipelineModel.load(model_path(spark, "elastic_net_scorecard"))
+    rows = loaded.transform(credit_design(spark, sf_small)[0]).select("app_id", vector_to_array("probability")[1].alias("p"))
+    got = dict(rows.where(~F.isnan("p")).collect())
+    assert got.keys() == want.keys() and all(abs(got[i] - want[i]) < 1e-9 for i in want)
