@@ -27,13 +27,14 @@ from tallyframe.llm import tables
 from tallyframe.llm.words import NON_SPACE, in_slices, split, whole_windows, windows
 
 #: Difference covers by period: each difference modulo the period occurs between two members.
-COVERS = {1: (0,), 3: (0, 1), 7: (1, 2, 4), 13: (0, 1, 3, 9), 31: (1, 5, 11, 24, 25, 27)}
+COVERS = {1: (0,), 3: (0, 1), 7: (1, 2, 4), 13: (0, 1, 3, 9), 31: (1, 5, 11, 24, 25, 27),
+          39: (0, 1, 2, 4, 13, 18, 33)}
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _plan(window: int) -> tuple[np.ndarray, int]:
     """Which remainders of a position carry an anchor, and the anchor's length in words."""
-    period = max(p for p in COVERS if p <= max(1, 2 * window // 3))
+    period = max(p for p in COVERS if p <= max(1, 4 * window // 5))
     return np.isin(np.arange(period), COVERS[period]), window - period + 1
 
 
@@ -53,7 +54,9 @@ def _anchors(window: int):
             text_of = words.text_of_word()[at]
             place = at - words.first[text_of]
             keep = on_cover[place % len(on_cover)]
-            yield _rows(windows(words.hash, length)[at[keep]], part["id"], text_of[keep], place[keep])
+            # 48 bits do to find candidates, and make smaller shuffles; full runs are compared by 64.
+            anchors = windows(words.hash, length)[at[keep]] >> np.uint64(16)
+            yield _rows(anchors, part["id"], text_of[keep], place[keep])
 
     return run
 
