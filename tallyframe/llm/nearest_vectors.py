@@ -9,8 +9,12 @@ Buckets are visited from the likeliest on, until their chances add up to the
 wanted share. Inside a bucket a matrix product finds the candidates, which are
 scored again exactly and merged over buckets and tables.
 
+Equal vectors are searched for once, and only the smallest ids of each can be
+among the nearest, so a vector that fills a third of the table stays cheap.
+
 Defined results: vectors that are null or zero, hold a null or non-finite
-component or differ from the usual length take no part.
+component or differ from the usual length take no part. An id with several
+vectors counts with the nearest.
 """
 
 from __future__ import annotations
@@ -30,8 +34,9 @@ from tallyframe.llm import tables
 TABLES = 2
 #: Cell width, in standard deviations of a projection.
 WIDTH = 2.0
-#: Vectors in an average bucket, which sets the number of projections, and most vectors in one block of a bucket.
-BUCKET, BLOCK = 3000, 6000
+#: Vectors in an average bucket, which sets the number of projections, and about the most vectors, and the most queries,
+#: that one task compares. A visit costs a copy of the query and k candidates, so few large buckets are cheapest.
+BUCKET, BLOCK = 30_000, 60_000
 #: Share of true neighbours that the visited buckets of one table should hold.
 WANTED = 0.8
 #: Vectors from which the nearness of neighbours is estimated.
@@ -77,7 +82,7 @@ class Hashing:
 
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(column), -1)
+    return flat.reshape(len(column), len(flat) // max(1, len(column)))
 
 
 def _bucketed(hashing: Hashing, queries: bool):
@@ -94,8 +99,9 @@ def _bucketed(hashing: Hashing, queries: bool):
                 else:
                     rows += [(i, f"{table}:{tuple(cells)}") for i, cells in enumerate(np.floor(projected).astype(int).tolist())]
             which, bucket = zip(*rows)
+            names = batch.schema.names
             picked = batch.take(pa.array(which))
-            yield pa.RecordBatch.from_arrays([pa.array(bucket), picked["id"], picked["vector"]], ["bucket", "id", "vector"])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket), *picked.columns], ["bucket", *names])
 
     return run
 
@@ -103,23 +109,20 @@ def _bucketed(hashing: Hashing, queries: bool):
 def _best_in_block(k: int):
     """The k best vectors of one block for each query that visits it."""
     def run(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        is_query, ids = block["is_query"].to_numpy(), block["id"].to_numpy()
-        rows = _matrix(block["vector"].chunk(0))
-        vectors, vector_ids, out = rows[~is_query], ids[~is_query], []
-        for query, vector in zip(ids[is_query], rows[is_query]) if len(vectors) else ():
-            rough = vectors @ vector
-            rough[vector_ids == query] = -np.inf
-            least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-            # Products in one sum order for all, so that equal vectors tie wherever they are met.
-            near = np.flatnonzero((rough >= least - 1e-9 * max(1.0, abs(least))) & np.isfinite(rough)) if np.isfinite(
-                least) else np.flatnonzero(np.isfinite(rough))
-            score = (vectors[near] * vector).sum(1)
-            best = np.lexsort((vector_ids[near], -score))[:k]
-            out.append((np.full(len(best), query), vector_ids[near][best], score[best]))
-        query_id, vec_id, score = map(np.concatenate, zip(*out)) if out else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
-        return pa.table({"query_id": pa.array(query_id, pa.int64()), "vec_id": pa.array(vec_id, pa.int64()),
-                         "score": pa.array(score, pa.float64())})
+        stored, asked = block.filter(block["key"].is_null()), block.filter(block["key"].is_valid())
+        keys, found = asked["key"].combine_chunks(), []
+        ids, vectors, queries = stored["id"].to_numpy(), *(_matrix(t["vector"].combine_chunks()) for t in (stored, asked))
+        for low in range(0, len(queries) if len(ids) else 0, 64):
+            for i, rough in enumerate(queries[low: low + 64] @ vectors.T, low):
+                rough[~np.isfinite(rough)] = -np.inf
+                least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
+                near = np.flatnonzero((rough >= least - 1e-9 * max(1.0, abs(least))) & (rough > -np.inf))
+                # Products in one sum order for all, so that equal vectors tie wherever they are met.
+                score = (vectors[near] * queries[i]).sum(1)
+                best = np.lexsort((ids[near], -score))[:k]
+                found.append((np.full(len(best), i), ids[near][best], score[best]))
+        query, vec_id, score = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
+        return pa.table({"key": keys.take(pa.array(query)), "vec_id": pa.array(vec_id), "score": pa.array(score)})
 
     return run
 
@@ -132,7 +135,8 @@ def plan_hashing(vectors: DataFrame) -> Hashing | None:
         return None
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
     norm = float(np.sqrt(size["square"])) * (1 + 1e-12)
-    some = np.stack(sample.to_numpy()).astype(np.float64)
+    some = np.unique(np.stack(sample.to_numpy()).astype(np.float64), axis=0)
+    some = np.random.default_rng(1).permutation(some)
     unit = some[:200] / np.linalg.norm(some[:200], axis=1, keepdims=True)
     near = unit @ some.T / norm
     np.fill_diagonal(near, -1)
@@ -151,28 +155,45 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, id_col: str
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id``
     and ``score``. Ids are integers.
     """
-    vector = F.col(vector_col).cast("array<double>")
+    vector = F.col(vector_col)
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    # Two hashes with different seeds stand for the vector.
+    key = F.concat_ws(":", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
     valid = rows.where(F.col(id_col).isNotNull() & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)).select(
-        F.col(id_col).cast("long").alias("id"), vector.alias("vector"), is_query.alias("is_query"))
-    usual = valid.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+        F.col(id_col).cast("long").alias("id"), vector.alias("vector"), is_query.alias("is_query"), key.alias("key"))
+    usual = valid.groupBy(F.size("vector").alias("length")).agg(
+        F.count("*").alias("n"), F.count_if("is_query").alias("asked")).orderBy(F.desc("n"), "length").first()
     valid = valid.where(F.size("vector") == (usual["length"] if usual else 0))
     hashing = plan_hashing(valid)
     if hashing is None:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    schema = "bucket string, id long, vector array<double>"
-    stored = valid.select("id", "vector").mapInArrow(_bucketed(hashing, False), schema)
-    asked = valid.where("is_query").select("id", "vector").mapInArrow(_bucketed(hashing, True), schema)
+    kind = valid.schema["vector"].dataType.simpleString()
+    # One more than k, since a query is no candidate of its own.
+    smallest = F.dense_rank().over(Window.partitionBy("key").orderBy("id"))
+    candidates = valid.select("key", "id", "vector").withColumn("copy", smallest).where(F.col("copy") <= k + 1).dropDuplicates(
+        ["key", "id"])
+    stored = candidates.select("id", "vector").mapInArrow(_bucketed(hashing, False), f"bucket string, id long, vector {kind}")
+    asked = valid.where("is_query").select("key", "vector").dropDuplicates(["key"]).mapInArrow(
+        _bucketed(hashing, True), f"bucket string, key string, vector {kind}")
+    # Buckets are cut into blocks of vectors, and queries into parts; each block meets each part in one task.
     blocks = stored.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    parts = -(-usual["asked"] // BLOCK)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
     stored = stored.join(blocks, "bucket").select(
-        "bucket", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "id", "vector", F.lit(False).alias("is_query"))
+        "bucket", F.pmod(F.xxhash64("id"), "blocks").alias("block"), each(F.lit(max(1, parts))).alias("part"), "id",
+        F.lit(None).cast("string").alias("key"), "vector")
     asked = asked.join(blocks, "bucket").select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "id", "vector",
-        F.lit(True).alias("is_query"))
-    found = stored.union(asked).groupBy("bucket", "block").applyInArrow(
-        _best_in_block(k), "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
+        "bucket", each(F.col("blocks")).alias("block"), F.pmod(F.xxhash64("key"), F.lit(max(1, parts))).alias("part"),
+        F.lit(None).cast("long").alias("id"), "key", "vector")
+    found = stored.union(asked).groupBy("bucket", "block", "part").applyInArrow(
+        _best_in_block(k + 1), "key string, vec_id long, score double")
+    # Both tables may find a vector; its ranks are then equal.
+    nearest = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("score"), "vec_id"))
+    found = found.withColumn("place", nearest).where(F.col("place") <= k + 1)
+    matches = valid.where("is_query").select(F.col("id").alias("query_id"), "key").join(found, "key").where("vec_id != query_id")
+    once = matches.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.llm import language_id, main_text, nearest_vectors, toxicity
@@ -71,7 +72,10 @@ def test_maximal_segments_match_the_recursive_definition():
         assert [x[:2] for x in got] == [x[:2] for x in want] and np.allclose([x[2] for x in got], [x[2] for x in want])
 
 
-def test_vector_search_recall_ties_and_odd_vectors(spark):
+@pytest.mark.parametrize("bucket, block", [(30_000, 60_000), (200, 100)])
+def test_vector_search_recall_ties_and_odd_vectors(spark, monkeypatch, bucket, block):
+    monkeypatch.setattr(nearest_vectors, "BUCKET", bucket)
+    monkeypatch.setattr(nearest_vectors, "BLOCK", block)
     random_vectors = np.random.default_rng(3).normal(size=(3000, 24))
     rows = [(i, v.tolist()) for i, v in enumerate(random_vectors)]
     rows += [(5000 + k, [9.0] * 24) for k in range(50)]  # a frequent vector: ties go to smaller ids
