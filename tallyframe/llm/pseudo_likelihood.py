@@ -5,9 +5,11 @@ word there. A document's score is the sum of the log-probabilities of all its
 words, each masked in turn.
 
 Word counts come from the whole corpus. The most frequent words are tokens of
-their own; all others share hashed tokens. A token's probability is that of its
-class, which the network predicts, times its share of the class; classes hold
-tokens of similar frequency. Training masks a fixed share of the places of every
+their own; the network sees all others as shared hashed tokens. A token's
+probability is that of its class, which the network predicts, times its share of
+the class; classes hold tokens of similar frequency. A word of a hashed token has
+the token's probability times its own share of the token's count, which is
+looked up in the table of all word counts. Training masks a fixed share of the places of every
 document. Each task trains a copy of the network on its documents, and the
 copies are averaged by the number of places they saw.
 
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import tables
 from tallyframe.llm.words import LETTERS_DIGITS, in_slices, mix, split
+from tallyframe.session import cut_lineage
 
 #: Words with a token of their own, and hashed tokens that all other words share.
 FREQUENT, HASHED = 4096, 1024
@@ -44,12 +47,13 @@ SHAPES = {"words": (FREQUENT + HASHED + 1, WIDTH), "inner": (2 * SIDE * WIDTH, H
 
 @dataclass
 class Vocabulary:
-    """Hashes of the frequent words (sorted), and each token's class and log share of its class."""
+    """Hashes of the frequent words (sorted), each token's class and log share of its class, and log counts of the hashed tokens."""
 
     hashes: np.ndarray
     token_class: np.ndarray
     log_share: np.ndarray
     class_share: np.ndarray
+    log_hashed: np.ndarray
 
     def tokens(self, hashes: np.ndarray) -> np.ndarray:
         rare = FREQUENT + (hashes % np.uint64(HASHED)).astype(np.int64)
@@ -65,9 +69,14 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def build_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Count every word of the corpus; FREQUENT + HASHED counts reach the driver."""
-    counts = texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def count_words(texts: DataFrame) -> DataFrame:
+    """Hash ``word`` and count ``n`` of every word of the corpus, as a stored table."""
+    return cut_lineage(texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def build_vocabulary(texts: DataFrame, counts: DataFrame | None = None) -> Vocabulary:
+    """Tokens and classes by the word counts of the corpus; FREQUENT + HASHED counts reach the driver."""
+    counts = count_words(texts) if counts is None else counts
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
     # The remainder of the unsigned hash, as in Vocabulary.tokens: HASHED is a power of two.
     bucket = F.col("word").bitwiseAND(HASHED - 1).alias("bucket")
@@ -77,11 +86,12 @@ def build_vocabulary(texts: DataFrame) -> Vocabulary:
         n[FREQUENT + row["bucket"]] += row["n"]
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     np.subtract.at(n, FREQUENT + (hashes % np.uint64(HASHED)).astype(np.int64), top["n"].to_numpy(float))
+    log_hashed = np.log(np.maximum(n[FREQUENT:] - 1, 1))
     order = np.argsort(-n, kind="stable")
     token_class = np.empty(len(n), np.int64)
     token_class[order] = np.minimum(CLASSES - 1, np.cumsum(n[order]) / n.sum() * CLASSES).astype(np.int64)
     mass = np.bincount(token_class, n, CLASSES)
-    return Vocabulary(hashes, token_class, np.log(n / mass[token_class]), np.maximum(mass, 1e-3) / n.sum())
+    return Vocabulary(hashes, token_class, np.log(n / mass[token_class]), np.maximum(mass, 1e-3) / n.sum(), log_hashed)
 
 
 def first_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
@@ -177,31 +187,52 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndar
     return _shaped(sum(np.frombuffer(s["total"]) for s in sums) / sum(s["places"] for s in sums)) if sums else start
 
 
-def log_likelihoods(vocabulary: Vocabulary, weights: dict[str, np.ndarray], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words of each text, and the summed log-probability of each word given those around it."""
+def log_likelihoods(vocabulary: Vocabulary, weights: dict[str, np.ndarray], texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Number of words of each text, and the summed log-probability of each word given those around it.
+
+    The log counts of words without a token of their own are still to be added:
+    the text, hash and number of these words follow.
+    """
     words = split(texts, LETTERS_DIGITS, lower=True)
     tokens = vocabulary.tokens(words.hash)
     around, classes, log_p = _around(tokens, words.first), vocabulary.token_class[tokens], vocabulary.log_share[tokens]
     for low in range(0, len(tokens), 8192):
         own = classes[low: low + 8192]
         log_p[low: low + 8192] += forward(weights, around[low: low + 8192])[2][np.arange(len(own)), own]
-    return np.diff(words.first), np.diff(np.concatenate([[0.0], np.cumsum(log_p)])[words.first])
+    rare = np.flatnonzero(tokens >= FREQUENT)
+    log_p[rare] -= vocabulary.log_hashed[tokens[rare] - FREQUENT]
+    text, word = words.text_of_word()[rare], words.hash[rare]
+    _, at, times = np.unique(mix(word + mix(text.astype(np.uint64))), return_index=True, return_counts=True)
+    return np.diff(words.first), np.diff(np.concatenate([[0.0], np.cumsum(log_p)])[words.first]), text[at], word[at], times
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Train on all texts and score each: the id column, ``n_tokens``, ``log_prob`` (natural, summed) and ``perplexity``."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    vocabulary = build_vocabulary(texts)
+    counts = count_words(texts)
+    vocabulary = build_vocabulary(texts, counts)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, train_network(texts, vocabulary)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, and one for each of its words whose count is to be looked up."""
         for part in (s for b in batches for s in in_slices(b, "text")):
-            n, log_p = log_likelihoods(*shared.value, part["text"])
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(n), pa.array(log_p)], ["id", "n_tokens", "log_prob"])
+            n, log_p, text, word, times = log_likelihoods(*shared.value, part["text"])
+            row, none = part["row"].to_numpy(), np.zeros(len(word), np.int64)
+            # A text's own row looks up a hash of its number, so that these rows spread evenly.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([row, row[text]])), pa.concat_arrays([part["id"], pa.nulls(len(word), part["id"].type)]),
+                 pa.array(np.concatenate([n, none])), pa.array(np.concatenate([log_p, none])),
+                 pa.array(np.concatenate([mix(row.astype(np.uint64)), word]).view(np.int64)),
+                 pa.array(np.concatenate([np.zeros(len(row), np.int64), times]))],
+                ["row", "id", "n_tokens", "log_prob", "word", "times"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, n_tokens long, log_prob double").select(
-        F.col("id").alias(id_col), "n_tokens", "log_prob",
+    found = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        run, f"row long, id {kind}, n_tokens long, log_prob double, word long, times long")
+    return found.join(counts, "word", "left").groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias(id_col), F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.col("log_prob") + F.col("times") * F.log(F.coalesce("n", F.lit(1)))).alias("log_prob")).select(
+        id_col, "n_tokens", "log_prob",
         F.when(F.col("n_tokens") > 0, F.exp(-F.col("log_prob") / F.col("n_tokens"))).alias("perplexity"))
 
 

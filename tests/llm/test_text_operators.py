@@ -6,12 +6,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyframe.llm import (byte_pairs, components, decontamination, near_duplicates, pseudo_likelihood, repeated_passages,
                             sharding)
+from tallyframe.llm.words import LETTERS_DIGITS, split
 
 from .conftest import CLASHING, documents, prose
 
@@ -164,6 +166,17 @@ def test_likelihood_is_a_distribution_and_learns_from_both_sides(spark, odd_rows
     assert (got[1].n_tokens, got[1].log_prob, got[1].perplexity) == (0, 0.0, None) and got[5].n_tokens == 60_000
 
 
+def test_likelihood_counts_each_rare_word_by_itself(spark):
+    # Both words are rarer than those with a token of their own, and share a hashed token.
+    names = [f"rare{k}" for k in range(2000)]
+    token = split(pa.array(names), LETTERS_DIGITS).hash % np.uint64(pseudo_likelihood.HASHED)
+    one, other = next((names[i], names[j]) for i in range(2000) for j in range(i) if token[i] == token[j])
+    common = " ".join(f"w{k}" for k in range(pseudo_likelihood.FREQUENT))
+    rows = [(k, common) for k in range(9)] + [(10 + k, one) for k in range(6)] + [(20, other), (21, other)]
+    got = {r.doc_id: r.log_prob for r in pseudo_likelihood.score_texts(documents(spark, rows)).collect()}
+    assert len(got) == len(rows) and got[10] - got[20] == pytest.approx(np.log(6 / 2))
+
+
 @pytest.mark.parametrize("job", [
     lambda d: byte_pairs.encode_texts(d, byte_pairs.read_definition()), repeated_passages.remove_repeats,
     repeated_passages.without_repeats, near_duplicates.near_duplicates, lambda d: sharding.assign_shards(d, 3),
