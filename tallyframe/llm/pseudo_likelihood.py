@@ -6,8 +6,9 @@ words, each masked in turn.
 
 Word counts come from the whole corpus. The most frequent words are tokens of
 their own; the network sees all others as shared hashed tokens. A token's
-probability is that of its class, which the network predicts, times its share of
-the class; classes hold tokens of similar frequency. A word of a hashed token has
+probability is that of its class times that among the tokens of its class, and the
+network predicts both from the same hidden values; classes hold tokens of similar
+frequency. A word of a hashed token has
 the token's probability times its own share of the token's count, which is
 looked up in the table of all word counts. Training masks a fixed share of the places of every
 document. Each task trains a copy of the network on its documents, and the
@@ -42,18 +43,24 @@ STEP, PLACES = 0.05, 256
 #: Partial sums of the trained copies that reach the driver.
 SUMS = 16
 SHAPES = {"words": (FREQUENT + HASHED + 1, WIDTH), "inner": (2 * SIDE * WIDTH, HIDDEN), "inner_bias": (1, HIDDEN),
-          "outer": (HIDDEN, CLASSES), "outer_bias": (1, CLASSES)}
+          "outer": (HIDDEN, CLASSES), "outer_bias": (1, CLASSES),
+          "members": (FREQUENT + HASHED, HIDDEN), "members_bias": (1, FREQUENT + HASHED)}
 
 
 @dataclass
 class Vocabulary:
-    """Hashes of the frequent words (sorted), each token's class and log share of its class, and log counts of the hashed tokens."""
+    """Hashes of the frequent words (sorted), each token's class and log share of its class, and log counts of the hashed tokens.
+
+    ``rank`` is each token's place when the tokens are sorted by class; those of class c are ``first[c]:first[c + 1]``.
+    """
 
     hashes: np.ndarray
     token_class: np.ndarray
     log_share: np.ndarray
     class_share: np.ndarray
     log_hashed: np.ndarray
+    rank: np.ndarray
+    first: np.ndarray
 
     def tokens(self, hashes: np.ndarray) -> np.ndarray:
         rare = FREQUENT + (hashes % np.uint64(HASHED)).astype(np.int64)
@@ -91,16 +98,19 @@ def build_vocabulary(texts: DataFrame, counts: DataFrame | None = None) -> Vocab
     token_class = np.empty(len(n), np.int64)
     token_class[order] = np.minimum(CLASSES - 1, np.cumsum(n[order]) / n.sum() * CLASSES).astype(np.int64)
     mass = np.bincount(token_class, n, CLASSES)
-    return Vocabulary(hashes, token_class, np.log(n / mass[token_class]), np.maximum(mass, 1e-3) / n.sum(), log_hashed)
+    return Vocabulary(hashes, token_class, np.log(n / mass[token_class]), np.maximum(mass, 1e-3) / n.sum(), log_hashed,
+                      np.argsort(order), np.searchsorted(token_class[order], np.arange(CLASSES + 1)))
 
 
 def first_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
-    """Weights that predict each class by its share of the corpus, with small random values inside."""
+    """Weights that predict each class and token by its share of the corpus, with small random values inside."""
     random = np.random.default_rng(15)
     weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in SHAPES.items()}
     weights["outer"] *= 0
     weights["inner_bias"] *= 0
     weights["outer_bias"][0] = np.log(vocabulary.class_share)
+    weights["members"] *= 0
+    weights["members_bias"][0, vocabulary.rank] = vocabulary.log_share
     return weights
 
 
@@ -114,26 +124,65 @@ def _around(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def _log_softmax(raw: np.ndarray) -> np.ndarray:
+    """Log-probabilities down each column, in place; numpy reduces down long rows much faster than across short ones."""
+    raw -= raw.max(0)
+    raw -= np.log(np.exp(raw).sum(0))
+    return raw
+
+
 def forward(weights: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Inputs, hidden values and log-probabilities of the classes at each place."""
-    seen = weights["words"][around].reshape(len(around), -1)
+    seen = weights["words"].take(around, 0).reshape(len(around), -1)
     hidden = np.tanh(seen @ weights["inner"] + weights["inner_bias"])
-    raw = hidden @ weights["outer"] + weights["outer_bias"]
-    raw -= raw.max(1, keepdims=True)
-    return seen, hidden, raw - np.log(np.exp(raw).sum(1, keepdims=True))
+    return seen, hidden, _log_softmax(weights["outer"].T @ hidden.T + weights["outer_bias"].T).T
+
+
+def _by_class(vocabulary: Vocabulary, classes: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """The places of each class that occurs, and the ranks of its tokens."""
+    order = np.argsort(classes.astype(np.uint8), kind="stable")
+    cuts = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+    for c in np.flatnonzero(np.diff(cuts)):
+        yield order[cuts[c]: cuts[c + 1]], slice(vocabulary.first[c], vocabulary.first[c + 1])
+
+
+def _among_members(weights: dict, hidden: np.ndarray, members: slice) -> np.ndarray:
+    """Log-probabilities of the tokens of one class (rows) at places of that class (columns)."""
+    return _log_softmax(weights["members"][members] @ hidden.T + weights["members_bias"][:, members].T)
+
+
+def token_log_p(vocabulary: Vocabulary, weights: dict, around: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Log-probability of the token at each place, given those around it."""
+    _, hidden, log_p = forward(weights, around)
+    classes, rank = vocabulary.token_class[tokens], vocabulary.rank[tokens]
+    out = log_p[np.arange(len(tokens)), classes].astype(float)
+    for at, members in _by_class(vocabulary, classes):
+        out[at] += _among_members(weights, hidden[at], members)[rank[at] - members.start, np.arange(len(at))]
+    return out
 
 
-def train_step(weights: dict, squares: dict, around: np.ndarray, classes: np.ndarray) -> None:
-    """One Adagrad step on the mean cross-entropy at the given places."""
+def train_step(vocabulary: Vocabulary, weights: dict, squares: dict, around: np.ndarray, tokens: np.ndarray) -> None:
+    """One Adagrad step on the mean cross-entropy of class and token at the given places."""
     seen, hidden, log_p = forward(weights, around)
+    classes, rank = vocabulary.token_class[tokens], vocabulary.rank[tokens]
     error = np.exp(log_p)
     error[np.arange(len(classes)), classes] -= 1
     error /= len(classes)
-    inner_error = (error @ weights["outer"].T) * (1 - hidden ** 2)
-    to_words = np.zeros_like(weights["words"])
-    np.add.at(to_words, around.reshape(-1), (inner_error @ weights["inner"].T).reshape(-1, WIDTH))
-    for name, gradient in (("words", to_words), ("inner", seen.T @ inner_error), ("inner_bias", inner_error.sum(0, keepdims=True)),
-                           ("outer", hidden.T @ error), ("outer_bias", error.sum(0, keepdims=True))):
+    to_hidden = error @ weights["outer"].T
+    to_members, to_bias = np.zeros_like(weights["members"]), np.zeros_like(weights["members_bias"])
+    for at, members in _by_class(vocabulary, classes):
+        wrong = np.exp(_among_members(weights, hidden[at], members))
+        wrong[rank[at] - members.start, np.arange(len(at))] -= 1
+        wrong /= len(classes)
+        to_hidden[at] += wrong.T @ weights["members"][members]
+        to_members[members], to_bias[0, members] = wrong @ hidden[at], wrong.sum(1)
+    inner_error = to_hidden * (1 - hidden ** 2)
+    # Summed by bincount over single values, which is much faster than np.add.at over rows.
+    cells = (around.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).reshape(-1)
+    to_words = np.bincount(cells, (inner_error @ weights["inner"].T).reshape(-1), weights["words"].size)
+    for name, gradient in (("words", to_words.reshape(-1, WIDTH).astype(np.float32)), ("inner", seen.T @ inner_error),
+                           ("inner_bias", inner_error.sum(0, keepdims=True)), ("outer", hidden.T @ error),
+                           ("outer_bias", error.sum(0, keepdims=True)), ("members", to_members), ("members_bias", to_bias)):
         squares[name] += gradient ** 2
         weights[name] -= STEP * gradient / np.sqrt(squares[name])
 
@@ -160,9 +209,9 @@ def _train(shared):
             # Which places are masked depends on the word and its place alone, so a repeated task masks the same.
             masked = np.flatnonzero(mix(words.hash + place.astype(np.uint64)) % np.uint64(MASK_EVERY) == 0)
             around = _around(tokens, words.first)[masked]
-            classes = vocabulary.token_class[tokens[masked]]
+            tokens = tokens[masked]
             for low in range(0, len(masked), PLACES):
-                train_step(weights, squares, around[low: low + PLACES], classes[low: low + PLACES])
+                train_step(vocabulary, weights, squares, around[low: low + PLACES], tokens[low: low + PLACES])
             seen += len(masked)
         if seen:
             yield pa.RecordBatch.from_arrays(
@@ -195,10 +244,9 @@ def log_likelihoods(vocabulary: Vocabulary, weights: dict[str, np.ndarray], text
     """
     words = split(texts, LETTERS_DIGITS, lower=True)
     tokens = vocabulary.tokens(words.hash)
-    around, classes, log_p = _around(tokens, words.first), vocabulary.token_class[tokens], vocabulary.log_share[tokens]
+    around, log_p = _around(tokens, words.first), np.zeros(len(tokens))
     for low in range(0, len(tokens), 8192):
-        own = classes[low: low + 8192]
-        log_p[low: low + 8192] += forward(weights, around[low: low + 8192])[2][np.arange(len(own)), own]
+        log_p[low: low + 8192] = token_log_p(vocabulary, weights, around[low: low + 8192], tokens[low: low + 8192])
     rare = np.flatnonzero(tokens >= FREQUENT)
     log_p[rare] -= vocabulary.log_hashed[tokens[rare] - FREQUENT]
     text, word = words.text_of_word()[rare], words.hash[rare]

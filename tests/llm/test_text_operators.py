@@ -177,6 +177,20 @@ def test_likelihood_counts_each_rare_word_by_itself(spark):
     assert len(got) == len(rows) and got[10] - got[20] == pytest.approx(np.log(6 / 2))
 
 
+def test_likelihood_tells_words_of_one_class_apart(spark):
+    # In this made-up corpus, the middle word follows from the words around it, and all words are equally frequent.
+    names = [f"{side}{i}" for i in range(200) for side in "lmr"]
+    rows = [(k, " ".join(names[3 * i + j] for i in np.random.default_rng(k).permutation(200) for j in range(3))) for k in range(400)]
+    docs = documents(spark, rows).coalesce(1)
+    vocabulary = pseudo_likelihood.build_vocabulary(docs)
+    trained = pseudo_likelihood.train_network(docs, vocabulary)
+    token = dict(zip(names, vocabulary.tokens(split(pa.array(names), LETTERS_DIGITS).hash)))
+    kind = {i: vocabulary.token_class[token[f"m{i}"]] for i in range(200)}
+    pairs = [(i, j) for i in kind for j in kind if i != j and kind[i] == kind[j]]
+    score = lambda i, middle: pseudo_likelihood.log_likelihoods(vocabulary, trained, pa.array([f"l{i} m{middle} r{i}"]))[1][0]
+    assert np.mean([score(i, i) > score(i, j) + 0.5 for i, j in pairs]) > 0.9
+
+
 @pytest.mark.parametrize("job", [
     lambda d: byte_pairs.encode_texts(d, byte_pairs.read_definition()), repeated_passages.remove_repeats,
     repeated_passages.without_repeats, near_duplicates.near_duplicates, lambda d: sharding.assign_shards(d, 3),
