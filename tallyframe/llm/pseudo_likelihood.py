@@ -8,11 +8,12 @@ Word counts come from the whole corpus. The most frequent words are tokens of
 their own; the network sees all others as shared hashed tokens. A token's
 probability is that of its class times that among the tokens of its class, and the
 network predicts both from the same hidden values; classes hold tokens of similar
-frequency. A word of a hashed token has
-the token's probability times its own share of the token's count, which is
-looked up in the table of all word counts. Training masks a fixed share of the places of every
-document. Each task trains a copy of the network on its documents, and the
-copies are averaged by the number of places they saw.
+frequency. A word of a hashed token has the token's probability times its own share
+of the token's count, which is looked up in the table of all word counts.
+
+Training masks every place of every document. Each task trains a copy of the
+network on its documents, and the copies are averaged by the number of places
+they saw.
 
 Defined results: a null or wordless text has no tokens, a log-probability of 0
 and no perplexity.
@@ -37,9 +38,8 @@ from tallyframe.session import cut_lineage
 FREQUENT, HASHED = 4096, 1024
 #: Words seen on either side, values per word, hidden values, and classes of tokens.
 SIDE, WIDTH, HIDDEN, CLASSES = 2, 16, 32, 64
-#: One place in so many is masked in training.
-MASK_EVERY = 7
-STEP, PLACES = 0.05, 256
+#: Step size, and places in a step: held-out text is predicted as well as with half as many, at two thirds of the time.
+STEP, PLACES = 0.05, 4096
 #: Partial sums of the trained copies that reach the driver.
 SUMS = 16
 SHAPES = {"words": (FREQUENT + HASHED + 1, WIDTH), "inner": (2 * SIDE * WIDTH, HIDDEN), "inner_bias": (1, HIDDEN),
@@ -205,14 +205,10 @@ def _train(shared):
         for part in (s for b in batches for s in in_slices(b, "text")):
             words = split(part["text"], LETTERS_DIGITS, lower=True)
             tokens = vocabulary.tokens(words.hash)
-            place = np.arange(len(tokens)) - np.repeat(words.first[:-1], np.diff(words.first))
-            # Which places are masked depends on the word and its place alone, so a repeated task masks the same.
-            masked = np.flatnonzero(mix(words.hash + place.astype(np.uint64)) % np.uint64(MASK_EVERY) == 0)
-            around = _around(tokens, words.first)[masked]
-            tokens = tokens[masked]
-            for low in range(0, len(masked), PLACES):
+            around = _around(tokens, words.first)
+            for low in range(0, len(tokens), PLACES):
                 train_step(vocabulary, weights, squares, around[low: low + PLACES], tokens[low: low + PLACES])
-            seen += len(masked)
+            seen += len(tokens)
         if seen:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([TaskContext.get().partitionId()]), pa.array([seen]),

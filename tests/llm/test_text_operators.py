@@ -191,6 +191,15 @@ def test_likelihood_tells_words_of_one_class_apart(spark):
     assert np.mean([score(i, i) > score(i, j) + 0.5 for i, j in pairs]) > 0.9
 
 
+def test_likelihood_trains_on_every_place(spark, odd_rows):
+    docs = documents(spark, odd_rows)
+    vocabulary = pseudo_likelihood.build_vocabulary(docs)
+    shared = spark.sparkContext.broadcast((vocabulary, pseudo_likelihood.first_weights(vocabulary)))
+    trained = docs.select("text").mapInArrow(pseudo_likelihood._train(shared), "task long, places long, total binary")
+    words = split(docs.toArrow()["text"].combine_chunks(), LETTERS_DIGITS)
+    assert trained.agg(F.sum("places")).first()[0] == len(words.hash)
+
+
 @pytest.mark.parametrize("job", [
     lambda d: byte_pairs.encode_texts(d, byte_pairs.read_definition()), repeated_passages.remove_repeats,
     repeated_passages.without_repeats, near_duplicates.near_duplicates, lambda d: sharding.assign_shards(d, 3),
