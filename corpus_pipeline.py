@@ -15,7 +15,7 @@ from tallyframe.session import cut_lineage
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
+    """Drop documents without letters, and those far from every language that the labelled documents are in."""
     return language_id.with_language(docs, language_id.train_filters(docs))
 
 

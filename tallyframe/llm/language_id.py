@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyframe.llm import tables
 from tallyframe.llm.words import LOWER, in_slices, mix, utf8
@@ -33,6 +32,9 @@ TRAINING_TEXTS = 3000
 #: largest share in any language.
 MIN_SHARE, MIN_PART = 5e-6, 0.1
 UNKNOWN = "und"
+#: A text is foreign to a language that knows less than this part of the n-grams it knows of its own texts, and
+#: so many standard deviations less; neighbouring n-grams share letters, so GRAM of them count as one.
+FOREIGN_PART, FOREIGN_SPREAD = 0.4, 3
 
 _LETTER = LOWER.copy()
 _LETTER[:0x80] = 0x20
@@ -71,15 +73,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(n)], ["code", "gram", "n"])
 
 
+def _has_letter(text: pa.Scalar) -> bool:
+    return any(map(str.isalpha, text.as_py() or ""))
+
+
 class LanguageFilters:
-    """The filter table, its languages (most frequent first) and the chance of a false hit for each."""
+    """The filter table, its languages (most frequent first), the share of n-grams that each knows of its own texts
+    and the chance of a false hit for each."""
 
-    def __init__(self, languages: list[str], table: np.ndarray):
-        self.languages, self.table = languages, table
+    def __init__(self, languages: list[str], table: np.ndarray, own_share: np.ndarray):
+        self.languages, self.table, self.own_share = languages, table, own_share
         filled = [np.count_nonzero(table >> np.uint64(k) & np.uint64(1)) / len(table) for k in range(len(languages))]
         self.false_hit = np.array(filled) ** PROBES
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    def _hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many n-grams of each text (columns) each language knows, without false hits, and how many there are."""
         grams, begin = _grams(texts)
         total = np.diff(np.append(begin, len(grams)))
         masks = np.full(len(grams), ~np.uint64(0))
@@ -91,14 +99,25 @@ class LanguageFilters:
             if len(filled):
                 bits = (masks >> np.uint64(k)).astype(np.uint8) & np.uint8(1)
                 hits[k, filled] = np.add.reduceat(bits, begin[filled], dtype=np.int64)
-        hits = np.maximum(0, (hits - self.false_hit[:, None] * total) / (1 - self.false_hit[:, None]))
+        return np.maximum(0, (hits - self.false_hit[:, None] * total) / (1 - self.false_hit[:, None])), total
+
+    def familiar(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text has a letter and is not foreign to every language."""
+        hits, total = self._hits(texts)
+        least = FOREIGN_PART * self.own_share[:, None] * total
+        least = least - FOREIGN_SPREAD * np.sqrt(GRAM * least * (1 - FOREIGN_PART * self.own_share[:, None]))
+        known = (hits >= least).any(0)
+        return known & np.fromiter((_has_letter(t) for t in texts), bool, len(texts))
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        hits, _ = self._hits(texts)
         best = hits.argmax(0) if len(hits) else np.zeros(len(texts), int)
         ranked = np.sort(np.vstack([np.zeros((2, len(texts))), hits]), 0)
         score = ranked[-1] / np.maximum(ranked[-1] + ranked[-2], 1e-9)
         names = []
         for i, k in enumerate(best):
             # Signs beyond ASCII make n-grams, too, so a text without a clear language is searched for letters.
-            lettered = bool(self.languages) and (score[i] > 0.6 or any(map(str.isalpha, texts[i].as_py() or "")))
+            lettered = bool(self.languages) and (score[i] > 0.6 or _has_letter(texts[i]))
             names.append(self.languages[k] if lettered else UNKNOWN)
             score[i] *= lettered
         return names, score
@@ -114,7 +133,7 @@ def train_filters(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
         "lang is not null and text is not null")
     sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not sizes:
-        return LanguageFilters([], np.zeros(1 << TABLE_BITS, np.uint64))
+        return LanguageFilters([], np.zeros(1 << TABLE_BITS, np.uint64), np.zeros(0))
     if len(sizes) > 64:
         raise ValueError("the filter masks have room for 64 languages")
     languages = [row["lang"] for row in sizes]
@@ -130,37 +149,34 @@ def train_filters(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
         (F.col("share") >= MIN_SHARE) & (F.col("share") >= MIN_PART * F.col("most")))
     table = np.zeros(1 << TABLE_BITS, np.uint64)
     # At most 1 / MIN_SHARE n-grams of a language are typical.
-    rows = typical.groupBy("gram").agg(F.bit_or(F.expr("shiftleft(1L, code)")).alias("mask")).toPandas()
+    rows = typical.select("code", "gram", "share").toPandas()
     for cells in _cells(rows["gram"].to_numpy(np.uint32)):
-        np.bitwise_or.at(table, cells, rows["mask"].to_numpy(np.int64).view(np.uint64))
-    return LanguageFilters(languages, table)
+        np.bitwise_or.at(table, cells, np.uint64(1) << rows["code"].to_numpy(np.uint64))
+    return LanguageFilters(languages, table, np.bincount(rows["code"], rows["share"], len(languages)))
 
 
-def _identified(texts: DataFrame, filters: LanguageFilters, keep: list[str]) -> DataFrame:
-    """``lang_pred`` and ``score`` of each ``text``, beside the columns to ``keep``."""
-    shared = texts.sparkSession.sparkContext.broadcast(filters)
+def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Language of every text: the id column, ``lang_pred`` and ``score`` (0 to 1, the lead over the next language)."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in in_slices(b, "text")):
             names, score = shared.value.predict(part["text"])
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(score), *(part[c] for c in keep)],
-                                             ["lang_pred", "score", *keep])
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(names, pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
 
-    found = StructType.fromDDL("lang_pred string, score double")
-    return texts.mapInArrow(run, StructType([*found.fields, *(texts.schema[c] for c in keep)]))
+    return texts.mapInArrow(run, tables.with_key(texts, "id", "lang_pred string, score double")).withColumnRenamed("id", id_col)
 
 
-def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Language of every text: the id column, ``lang_pred`` and ``score`` (0 to 1, the lead over the next language)."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return _identified(texts, filters, ["id"]).select(F.col("id").alias(id_col), "lang_pred", "score")
+def with_language(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has letters and may be in one of the learned languages, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (s for b in batches for s in in_slices(b, text_col)):
+            yield part.filter(pa.array(shared.value.familiar(part[text_col])))
 
-def with_language(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, unchanged."""
-    rows = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
-    return _identified(rows, filters, ["row", "text"]).where(F.col("lang_pred") != UNKNOWN).select(
-        *[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out() -> Column:

@@ -28,6 +28,20 @@ def test_language_of_odd_texts(spark, odd_rows):
     assert {r.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_language_stage_drops_texts_in_unlearned_languages(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    filters = language_id.train_filters(docs.where(~language_id.held_out()))
+    clean = docs.where(language_id.held_out() & F.col("text").rlike("[A-Za-z]"))
+    assert language_id.with_language(clean, filters).count() == clean.count()
+    short = clean.withColumn("text", F.substring("text", 1, 40)).where(F.col("text").rlike("[A-Za-z]"))
+    assert language_id.with_language(short, filters).count() == short.count()
+    # Made-up texts: random letters, and a script that no labelled document uses.
+    rng = random.Random(6)
+    made_up = ["".join(rng.choice(letters) for _ in range(3000)) for letters in ("bcdfghjklmnpqrstvwxz  ", "абвгдежзик  ")]
+    foreign = clean.limit(1).select(*[F.explode(F.array(*map(F.lit, made_up))).alias(c) if c == "text" else c for c in clean.columns])
+    assert foreign.count() == 2 and language_id.with_language(foreign, filters).count() == 0
+
+
 def test_toxicity_finds_held_out_documents(spark, odd_rows):
     # The insults are made up for the test; half of them appear with endings.
     rng, rows, labels = random.Random(2), [], []
