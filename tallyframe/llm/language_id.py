@@ -102,11 +102,11 @@ class LanguageFilters:
         return np.maximum(0, (hits - self.false_hit[:, None] * total) / (1 - self.false_hit[:, None])), total
 
     def familiar(self, texts: pa.Array) -> np.ndarray:
-        """Whether each text has a letter and is not foreign to every language."""
+        """Whether each text has a letter and is not foreign to every language; with no language learned, letters suffice."""
         hits, total = self._hits(texts)
         least = FOREIGN_PART * self.own_share[:, None] * total
         least = least - FOREIGN_SPREAD * np.sqrt(GRAM * least * (1 - FOREIGN_PART * self.own_share[:, None]))
-        known = (hits >= least).any(0)
+        known = (hits >= least).any(0) if self.languages else np.ones(len(texts), bool)
         return known & np.fromiter((_has_letter(t) for t in texts), bool, len(texts))
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -169,7 +169,10 @@ def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has letters and may be in one of the learned languages, unchanged."""
+    """The rows of ``docs`` whose text has letters and may be in one of the learned languages, unchanged.
+
+    If no language was learned, every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,6 +42,13 @@ def test_language_stage_drops_texts_in_unlearned_languages(spark, sf_small):
     assert foreign.count() == 2 and language_id.with_language(foreign, filters).count() == 0
 
 
+def test_language_stage_keeps_unlabelled_tables(spark, odd_rows):
+    docs = documents(spark, odd_rows)
+    filters = language_id.train_filters(docs.withColumn("lang", F.lit(None).cast("string")))
+    kept = [r.doc_id for r in language_id.with_language(docs, filters).select("doc_id").collect()]
+    assert len(kept) == len(odd_rows) - 3 and not {1, 2, 3} & set(kept)
+
+
 def test_toxicity_finds_held_out_documents(spark, odd_rows):
     # The insults are made up for the test; half of them appear with endings.
     rng, rows, labels = random.Random(2), [], []
