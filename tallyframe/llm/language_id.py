@@ -116,8 +116,8 @@ class LanguageFilters:
         score = ranked[-1] / np.maximum(ranked[-1] + ranked[-2], 1e-9)
         names = []
         for i, k in enumerate(best):
-            # Signs beyond ASCII make n-grams, too, so a text without a clear language is searched for letters.
-            lettered = bool(self.languages) and (score[i] > 0.6 or _has_letter(texts[i]))
+            # Signs beyond ASCII make n-grams, too, so every text is searched for a letter.
+            lettered = bool(self.languages) and _has_letter(texts[i])
             names.append(self.languages[k] if lettered else UNKNOWN)
             score[i] *= lettered
         return names, score

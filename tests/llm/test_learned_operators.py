@@ -49,6 +49,15 @@ def test_language_stage_keeps_unlabelled_tables(spark, odd_rows):
     assert len(kept) == len(odd_rows) - 3 and not {1, 2, 3} & set(kept)
 
 
+def test_signs_of_one_language_are_no_letters(spark):
+    # Made-up texts: only those of one language hold the sign.
+    rows = [(k, f"{prose(k, 30)} all good things 😀😀😀😀" if k % 2 else "und alle guten Dinge") for k in range(40)]
+    docs = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "en").otherwise("de"))
+    signs = documents(spark, [(1, "😀😀😀😀 😀😀😀😀")])
+    found = language_id.identify(signs, language_id.train_filters(docs)).first()
+    assert (found.lang_pred, found.score) == ("und", 0.0)
+
+
 def test_toxicity_finds_held_out_documents(spark, odd_rows):
     # The insults are made up for the test; half of them appear with endings.
     rng, rows, labels = random.Random(2), [], []
