@@ -26,6 +26,7 @@ from zlib import compress, decompress
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tallyframe.llm import tables
 from tallyframe.operators.ordered import range_bucket
@@ -158,7 +159,10 @@ def _without_template(before: dict | None, page: dict, after: dict | None) -> tu
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of pages that come sorted by URL; only a page and its two neighbours are held."""
+    """Texts of pages that come sorted by URL; only a page and its two neighbours are held.
+
+    Rows with a ``copy`` number above 0 serve as neighbours only.
+    """
     first = next(batches, None)
     if first is None:
         return
@@ -174,19 +178,16 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     while page:
         after = next(pages, None)
-        done.append((page["page"]["id"], page["page"]["url"], *_without_template(before, page, after)))
+        if not page["copy"]:
+            done.append((page["page"]["id"], page["page"]["url"], *_without_template(before, page, after)))
         before, page = page, after
-        if len(done) == 500 or not page:
+        if len(done) == 500 or done and not page:
             yield batch_of(done)
             done = []
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Main text of every page: the id and URL columns, ``text`` and ``n_template``, the lines shared with the nearest page.
-
-    A page at the edge of a sorted range may have its neighbour on the other
-    side only.
-    """
+    """Main text of every page: the id and URL columns, ``text`` and ``n_template``, the lines shared with the nearest page."""
     url = F.coalesce(F.col(url_col), F.lit(""))
     # What follows the scheme, up to the first slash, question mark or hash, is the host; the path leaves query and fragment out.
     host = F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
@@ -199,9 +200,22 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     # Range boundaries come from the URLs alone, so that no page is parsed twice.
     known = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
     order = [F.col("host"), F.col("path"), known("page.url"), known("page.id")]
-    bucket = range_bucket(source.select("page", "host", "path"), order)[1]
+    urls = source.select("page", "host", "path")
+    key, bucket = range_bucket(urls, order)
+    # The first and last page of each bucket also go to the bucket beside it, as neighbours of the pages there.
+    ends = urls.groupBy(bucket.alias("bucket")).agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    ranges, beside = sorted(ends.collect(), key=lambda e: e["bucket"]), {}
+    for left, right in zip(ranges, ranges[1:]):
+        beside.setdefault(left["last"], []).append(right["bucket"])
+        beside.setdefault(right["first"], []).append(left["bucket"])
+    edges = pages.sparkSession.createDataFrame(
+        list(beside.items()), StructType([StructField("edge", ends.schema["first"].dataType), StructField("beside", ArrayType(IntegerType()))]))
+    places = F.concat(F.array(bucket.cast("int")), F.coalesce("beside", F.array().cast("array<int>")))
+    spread = lines.join(F.broadcast(edges), key == F.col("edge"), "left").select(
+        "page", "host", "path", "lines", "kept", "open", F.posexplode(places).alias("copy", "bucket")).withColumn(
+        "kept", F.when(F.col("copy") == 0, F.col("kept")))
     kind = pages.schema[id_col].dataType.simpleString()
-    return lines.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket", *order).drop("bucket").mapInArrow(
+    return spread.repartition("bucket").sortWithinPartitions("bucket", *order).drop("bucket").mapInArrow(
         _difference, f"id {kind}, url string, text string, n_template int").withColumnsRenamed({"id": id_col, "url": url_col})
 
 
