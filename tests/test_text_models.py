@@ -45,6 +45,13 @@ def test_hybrid_fraud_auc(spark, data_root):
     assert credit_models.held_out_auc(joined, score="p_fraud") > 0.7
 
 
+def test_embeddings_train_in_parallel(spark):
+    docs = spark.createDataFrame([("note", str(k), None, ["pay", "rent", "today"]) for k in range(40)],
+                                 "source string, record_id string, turn int, tokens array<string>")
+    model = embeddings.embed_text_of(docs)[1]
+    assert model.getNumPartitions() == model.getMaxIter() == spark.sparkContext.defaultParallelism > 1
+
+
 def test_embeddings_fixed_length_and_equal_for_equal_text(spark, sf_small):
     docs = embeddings.text_documents(transfers.clean_transfers(spark, sf_small),
                                      read_table(spark, sf_small, "collection_turns"))
