@@ -146,12 +146,15 @@ def test_pages_at_range_edges_meet_their_neighbours(spark):
     # Two pages for each host, over so many ranges that some pairs are torn apart.
     html = "<body><div>Our shop {0}</div><div>Text {0} {1}</div><div>All rights {0}</div></body>"
     rows = [(2 * k + j, f"http://h{k:02}.example/{j}", html.format(k, j)) for k in range(20) for j in range(2)]
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         got = {r.page_id: r.text for r in main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     assert got == {2 * k + j: f"Text {k} {j}" for k in range(20) for j in range(2)}
 
 

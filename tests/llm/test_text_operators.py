@@ -187,8 +187,11 @@ def test_likelihood_tells_words_of_one_class_apart(spark):
     token = dict(zip(names, vocabulary.tokens(split(pa.array(names), LETTERS_DIGITS).hash)))
     kind = {i: vocabulary.token_class[token[f"m{i}"]] for i in range(200)}
     pairs = [(i, j) for i in kind for j in kind if i != j and kind[i] == kind[j]]
-    score = lambda i, middle: pseudo_likelihood.log_likelihoods(vocabulary, trained, pa.array([f"l{i} m{middle} r{i}"]))[1][0]
-    assert np.mean([score(i, i) > score(i, j) + 0.5 for i, j in pairs]) > 0.9
+    # Only the middle word's own term counts; the words around it stay.
+    outside = pseudo_likelihood.FREQUENT + pseudo_likelihood.HASHED
+    around = np.array([[outside, token[f"l{i}"], token[f"r{i}"], outside] for i, _ in pairs])
+    right, wrong = (pseudo_likelihood.token_log_p(vocabulary, trained, around, np.array([token[f"m{p[k]}"] for p in pairs])) for k in range(2))
+    assert np.mean(right > wrong + 0.5) > 0.9
 
 
 def test_likelihood_trains_on_every_place(spark, odd_rows):
