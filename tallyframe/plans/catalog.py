@@ -15,7 +15,7 @@ from tallyframe.functions.predicates import present_text
 from tallyframe.operators.ordered import ordered_position
 from tallyframe.operators.picking import pick_one
 from tallyframe.sources.sinks import publish
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import check_part_files, read_table
 
 # Title suffixes of detail pages: case studies (projects) and blog posts.
 PROJECT_SUFFIX = " | Caso de estudio"
@@ -29,8 +29,9 @@ def load_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_site_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the raw catalog under its declared nested schema (a file with a
-    different schema fails) and publish it unchanged as the catalog table."""
+    """Load the raw catalog under its declared nested schema (any part file
+    with a different schema fails) and publish it unchanged as the catalog table."""
+    check_part_files(spark, base_dir, "site_entries")
     return publish(load_entries(spark, base_dir), "site_entries")
 
 

@@ -12,12 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyframe.functions.dates import utc_date
 from tallyframe.functions.predicates import clean_lower
 from tallyframe.functions.stats import ratio
 from tallyframe.operators.picking import pick_one
+from tallyframe.sources.schemas import SCHEMAS
 from tallyframe.sources.sinks import publish
+from tallyframe.sources.store import Change, TableStore, open_store
 from tallyframe.sources.tables import read_table
 
 AS_OF = dt.date(2025, 1, 1)
@@ -61,6 +64,7 @@ def clean_applications(spark: SparkSession, base_dir: str) -> DataFrame:
 LOAN_KEY = ["app_id", "snapshot_month"]
 LOAN_COLUMNS = ["app_id", "snapshot_month", "mob", "days_past_due", "status",
                 "principal_balance", "paid_amount", "reported_ts"]
+STATUS_SCHEMA = StructType([*(SCHEMAS["loan_status"][c] for c in LOAN_COLUMNS), StructField("n_reports", LongType())])
 
 
 def _report_order():
@@ -86,9 +90,26 @@ def loan_status_current(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_loan_reports(None, read_table(spark, base_dir, "loan_status"))
 
 
-def current_loan_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest restatement of every loan month, written and read back."""
-    return publish(loan_status_current(spark, base_dir), "current_loan_status")
+def merge_stored_status(store: TableStore, reports: DataFrame, batch: str) -> None:
+    """Merge a batch of reports into the stored table; a batch that is already in it counts once.
+
+    Only the snapshot months that the batch reports on are read and written.
+    """
+    if store.has_merged(batch):
+        return
+    months = [row["snapshot_month"] for row in reports.select("snapshot_month").distinct().collect()]
+    stored = store.read("loan_status", STATUS_SCHEMA, "snapshot_month", months)
+    store.merge(batch, [Change("loan_status", merge_loan_reports(stored, reports), "snapshot_month")])
+
+
+def current_loan_status(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the monthly reports into the stored table of each loan month's latest restatement and return it.
+
+    ``store_dir`` names the store to merge into; by default a new one is made.
+    """
+    store = open_store(spark, "current_loan_status", store_dir)
+    merge_stored_status(store, read_table(spark, base_dir, "loan_status"), base_dir)
+    return store.read("loan_status", STATUS_SCHEMA, "snapshot_month")
 
 
 def loan_performance(status: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.functions.predicates import clean_lower, clean_upper, usable
 from tallyframe.functions.stats import ratio
 from tallyframe.operators.picking import pick_one
-from tallyframe.sources.sinks import publish
+from tallyframe.sources.store import Change, open_store
 from tallyframe.sources.tables import read_table
 
 HOLDER_COLUMNS = ["customer_id", "birth_date", "state", "employer_id", "monthly_income", "segment",
@@ -51,12 +52,23 @@ def current_holders(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_holders(None, read_table(spark, base_dir, "account_holders"))
 
 
-def current_account_holders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest version of every customer, written as the current master table."""
-    return publish(current_holders(spark, base_dir), "account_holders_current")
+def current_account_holders(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the versions into the stored current master table and return it.
+
+    ``store_dir`` names the store to merge into; by default a new one is made.
+    """
+    store = open_store(spark, "account_holders_current", store_dir)
+    versions = read_table(spark, base_dir, "account_holders")
+    schema = versions.select(*HOLDER_COLUMNS).schema
+    merged = merge_holders(store.read("holders", schema), versions)
+    store.merge(base_dir, [Change("holders", merged)])
+    return store.read("holders", schema)
 
 
 HISTORY_COLUMNS = ["customer_id", "valid_from", "segment", "state", "monthly_income"]
+HISTORY_SCHEMA = (StructType().add("customer_id", "long").add("valid_from", "timestamp").add("valid_to", "timestamp")
+                  .add("is_current", "boolean").add("segment", "string").add("state", "string")
+                  .add("monthly_income", "double"))
 
 
 def extend_history(history: DataFrame | None, versions: DataFrame) -> DataFrame:
@@ -79,10 +91,16 @@ def extend_history(history: DataFrame | None, versions: DataFrame) -> DataFrame:
                        nxt.isNull().alias("is_current"), "segment", "state", "monthly_income")
 
 
-def account_holder_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validity intervals of every customer version, written as a table."""
-    history = extend_history(None, read_table(spark, base_dir, "account_holders"))
-    return publish(history, "account_holder_history")
+def account_holder_history(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the versions into the stored history, closing the intervals that they end, and return it.
+
+    ``store_dir`` names the store to merge into; by default a new one is made.
+    """
+    store = open_store(spark, "account_holder_history", store_dir)
+    versions = read_table(spark, base_dir, "account_holders")
+    merged = extend_history(store.read("history", HISTORY_SCHEMA), versions)
+    store.merge(base_dir, [Change("history", merged)])
+    return store.read("history", HISTORY_SCHEMA)
 
 
 def column_profile_of(holders: DataFrame, columns: list[str] = NUMERIC_ATTRIBUTES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Published tables live under a warehouse root taken from the session: the
 ``spark.tallyframe.warehouse`` setting when given, else Spark's SQL
-warehouse folder. Writes overwrite the whole table (or, with partition
+warehouse folder where executors can reach it. Writes overwrite the whole table (or, with partition
 columns, only the partitions present in the new data), so rerunning a job
 over the same input leaves the table unchanged.
 """
@@ -11,15 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.session import join_path
+from tallyframe.session import checkpoint_root, join_path
 
 WAREHOUSE_KEY = "spark.tallyframe.warehouse"
 
 
 def warehouse_root(spark: SparkSession) -> str:
+    """Folder of published tables and models, which all executors share.
+
+    On a cluster, a warehouse folder without a store's scheme may lie on the
+    driver's own disk; tables then go under the checkpoint folder.
+    """
     root = spark.conf.get(WAREHOUSE_KEY, None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+    if root:
+        return root
+    root = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and (root.startswith("file:") or "://" not in root):
+        return join_path(checkpoint_root(spark), "warehouse")
     return root
 
 

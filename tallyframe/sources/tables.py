@@ -8,6 +8,9 @@ with the declared schema so the scan prunes columns and pushes filters.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
@@ -47,14 +50,29 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+#: Part files whose footers are read at once.
+FOOTERS_AT_ONCE = 16
+
 _CHECKED: set[tuple[str, str]] = set()
 
 
+def check_part_files(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Fail if any part file of a table departs from its declared schema.
+
+    Only footers are read. Meant for jobs that take over new files; reading a
+    table checks one file.
+    """
+    files = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)).inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            check_schema(found, SCHEMAS[name], f"{name}, file {file}")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = True) -> DataFrame:
     """Read raw table ``name`` under ``base_dir`` with its declared schema.
 
-    The stored schema is checked once per session and path. Tables without
-    a declared schema are read as stored.
+    The stored schema is checked once per session and path, on one of its
+    files. Tables without a declared schema are read as stored.
     """
     path = table_path(base_dir, name)
     declared = SCHEMAS.get(name)
@@ -67,6 +85,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = Tru
     return spark.read.schema(declared).parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path``, or None where no such folder exists; any other error stands."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_stream(spark: SparkSession, source_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Open raw table ``name`` as a file stream.
