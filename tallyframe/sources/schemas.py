@@ -93,6 +93,14 @@ EMBEDDINGS = _schema(
     ("vec_id", I64), ("embedding", ArrayType(FloatType())), ("label", I32),
 )
 
+DEVICE_ENROLMENTS = _schema(
+    ("enrolment_id", I64), ("customer_id", I64), ("device_id", STR), ("platform", STR), ("enrolled_ts", TS),
+)
+
+PAYEE_REGISTRATIONS = _schema(
+    ("registration_id", I64), ("customer_id", I64), ("dest_account", STR), ("holder_id", I64), ("registered_ts", TS),
+)
+
 SCHEMAS = {
     "site_entries": SITE_ENTRIES,
     "view_events": VIEW_EVENTS,
@@ -107,4 +115,6 @@ SCHEMAS = {
     "campaign_exposures": CAMPAIGN_EXPOSURES,
     "employers": EMPLOYERS,
     "embeddings": EMBEDDINGS,
+    "device_enrolments": DEVICE_ENROLMENTS,
+    "payee_registrations": PAYEE_REGISTRATIONS,
 }

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ["site_entries", "view_events", "account_holders", "applicants", "loan_status",
           "credit_history", "transfers", "fraud_cases", "score_log", "collection_turns",
-          "campaign_exposures", "employers", "embeddings"]
+          "campaign_exposures", "employers", "embeddings", "device_enrolments", "payee_registrations"]
 
 
 def duck(base_dir):
