@@ -2,8 +2,8 @@
 
 Words are scored by their log-odds between toxic and clean labelled documents,
 smoothed by a Dirichlet prior; beginnings of words count as well, so inflected
-forms are covered. Words with significant odds score high and all others a
-little below zero. A linear scan finds every maximal segment of a text. Scores
+forms are covered. Words with high and significant odds score high and all
+others a little below zero. A linear scan finds every maximal segment of a text. Scores
 are log-likelihood ratios, so a clean text of n words is expected to hold about
 n * exp(-S) segments that score S or more; only segments expected less than once
 count. A logistic curve turns their summed significance into a probability.
@@ -29,8 +29,12 @@ from tallyframe.llm.words import LETTERS_DIGITS, LOWER, Words, in_slices, mix, s
 TRAINING_DOCS = 20_000
 #: Weight of the prior, in documents.
 PRIOR = 100.0
-#: Standard deviations by which a word's log-odds must exceed 0.
-SIGNIFICANT = 4.0
+#: Standard deviations by which a word's log-odds must exceed 0, and the least log-odds of a toxic word. With many
+#: labels, ordinary words that are a little more frequent in toxic documents are significant, too.
+SIGNIFICANT, LEAST_ODDS = 4.0, 1.5
+#: Other words cost at least so many times what toxic words earn, on average, in clean documents: only if the sum falls
+#: there do high-scoring segments stay rare.
+FALL = 2.0
 #: Lengths in bytes of the word beginnings that are scored beside whole words.
 BEGINNINGS = (4, 5, 6)
 
@@ -170,12 +174,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     scored = counts.where("feature != 0").withColumn("odds", odds("in_toxic", toxic) - odds("in_clean", clean)).withColumn(
         "spread", F.sqrt(1 / (F.col("in_toxic") + prior) + 1 / (F.col("in_clean") + prior)))
     # A feature needs several toxic documents to pass, so their bounded number bounds the model.
-    kept = scored.where(F.col("odds") > SIGNIFICANT * F.col("spread")).select("feature", "odds", "in_toxic").toPandas()
-    toxic_words = counts.where("feature = 0").first()["in_toxic"]
+    telling = F.col("odds") > F.greatest(SIGNIFICANT * F.col("spread"), F.lit(LEAST_ODDS))
+    kept = scored.where(telling).select("feature", "odds", "in_toxic", "in_clean").toPandas()
+    n_words = counts.where("feature = 0").first()
     features = kept["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(features)
-    share = min(0.5, max(1, kept["in_toxic"].sum()) / (1 + len(BEGINNINGS)) / max(1, toxic_words))
-    model = ToxicityModel(features[order], kept["odds"].to_numpy(float)[order], -float(np.log1p(-share)))
+    share = min(0.5, max(1, kept["in_toxic"].sum()) / (1 + len(BEGINNINGS)) / max(1, n_words["in_toxic"]))
+    earned = float((kept["odds"].astype(float) * kept["in_clean"]).sum()) / max(1, n_words["in_clean"])
+    model = ToxicityModel(features[order], kept["odds"].to_numpy(float)[order], max(-float(np.log1p(-share)), FALL * earned))
     sample = _scored(picked, model, ["toxic"]).select("toxic", "significance").toPandas()
     model.intercept, model.slope = _logistic(np.log1p(sample["significance"].to_numpy()), sample["toxic"].to_numpy(float))
     return model

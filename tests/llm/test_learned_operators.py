@@ -78,6 +78,20 @@ def test_toxicity_finds_held_out_documents(spark, odd_rows):
     assert {r.score for r in toxicity.find_toxicity(docs, no_labels).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("copies", [1, 5, 16])
+def test_more_labels_do_not_hide_toxic_documents(spark, data_root, copies):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").select("doc_id", "toxic")
+    # The training rows are repeated under ids of their own.
+    labelled = docs.join(labels, "doc_id")
+    more = labelled.where(~toxicity.held_out()).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).select(
+        (F.col("doc_id") + F.col("copy") * 10_000_000).alias("doc_id"), "text", "toxic")
+    model = toxicity.train_toxicity(more, more.select("doc_id", "toxic"))
+    scored = toxicity.find_toxicity(labelled.where(toxicity.held_out()), model).join(labels, "doc_id").toPandas()
+    clean = scored[scored["toxic"] == 0]["score"].quantile(0.9)
+    assert (scored[scored["toxic"] == 1]["score"] > clean).mean() > 0.9
+
+
 def test_maximal_segments_match_the_recursive_definition():
     def plain(scores, low, high):
         """The best run of scores, then those left and right of it."""
