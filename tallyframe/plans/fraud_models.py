@@ -4,45 +4,48 @@ amount features, trained on transfers before October 2024."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_hour
 from tallyframe.functions.text import letter_tokens
 from tallyframe.plans.fraud import oversample_of, velocity_features_of
-from tallyframe.plans.modeling import fill_values, imputer, save_model
+from tallyframe.plans.modeling import fill_values, imputer, positive_probability, save_model
 from tallyframe.plans.transfers import clean_transfers, labelled_transfers
 from tallyframe.session import cut_lineage
 
 TRAIN_BEFORE = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
 NOTE_FEATURES = 1 << 12
+HYBRID_MODEL = "hybrid_fraud"
 HYBRID_NUMERIC = ["log_amount", "n_1h", "amt_1h", "n_24h", "amt_24h", "log_gap", "amount_ratio",
                   "city_changed", "night", "no_device", "no_segment"]
 
 
+def hybrid_inputs(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Model inputs of transfers that carry their velocity features and the customer's segment, after the columns ``keep``."""
+    as_double = lambda *names: [F.col(c).cast("double").alias(c) for c in names]
+    return rows.select(
+        *keep, F.log1p(F.col("amount").cast("double")).alias("log_amount"),
+        *as_double("n_1h", "amt_1h", "n_24h", "amt_24h"), F.log1p(F.col("secs_since_prev")).alias("log_gap"),
+        "amount_ratio", *as_double("city_changed"),
+        utc_hour(F.col("event_ts")).between(1, 5).cast("double").alias("night"),
+        F.col("device_id").isNull().cast("double").alias("no_device"),
+        F.col("segment").isNull().cast("double").alias("no_segment"),
+        "channel", letter_tokens(F.col("note")).alias("tokens"))
+
+
 def hybrid_design(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = clean_transfers(spark, base_dir)
-    labelled = labelled_transfers(spark, base_dir)
+    labelled = labelled_transfers(spark, base_dir).withColumn("label", F.col("fraud").cast("double"))
     velocity = velocity_features_of(clean).drop("customer_id")
-    hour = utc_hour(F.col("event_ts"))
-    design = (labelled.join(velocity, "transfer_id")
-              .join(clean.select("transfer_id", "note", "channel", "device_id"), "transfer_id")
-              .select("transfer_id", "event_ts", F.col("fraud").cast("double").alias("label"),
-                      F.log1p(F.col("amount").cast("double")).alias("log_amount"),
-                      F.col("n_1h").cast("double").alias("n_1h"), F.col("amt_1h").cast("double").alias("amt_1h"),
-                      F.col("n_24h").cast("double").alias("n_24h"), F.col("amt_24h").cast("double").alias("amt_24h"),
-                      F.log1p(F.col("secs_since_prev")).alias("log_gap"), "amount_ratio",
-                      F.col("city_changed").cast("double").alias("city_changed"),
-                      hour.between(1, 5).cast("double").alias("night"),
-                      F.col("device_id").isNull().cast("double").alias("no_device"),
-                      F.col("segment").isNull().cast("double").alias("no_segment"),
-                      "channel", letter_tokens(F.col("note")).alias("tokens")))
-    return cut_lineage(design)
+    rows = labelled.join(velocity, "transfer_id").join(
+        clean.select("transfer_id", "note", "channel", "device_id"), "transfer_id")
+    return cut_lineage(hybrid_inputs(rows, ["transfer_id", "event_ts", "label"]))
 
 
 def hybrid_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def hybrid_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     pipeline = Pipeline(stages=[
         imputer(fills),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NOTE_FEATURES),
-        IDF(inputCol="tf", outputCol="note_vec", minDocFreq=5),
+        IDF(inputCol="tf", outputCol="note_vec"),
         StringIndexer(inputCol="channel", outputCol="channel_idx", handleInvalid="keep"),
         OneHotEncoder(inputCol="channel_idx", outputCol="channel_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=[*HYBRID_NUMERIC, "channel_vec", "note_vec"], outputCol="features",
@@ -68,6 +71,5 @@ def hybrid_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
                            elasticNetParam=0.5, maxIter=100),
     ])
     model = pipeline.fit(train)
-    save_model(spark, model, "hybrid_fraud")
-    scored = model.transform(design)
-    return scored.select("transfer_id", vector_to_array("probability")[1].alias("p_fraud"))
+    save_model(spark, model, HYBRID_MODEL)
+    return positive_probability(model, design, ["transfer_id"], "p_fraud")

@@ -15,9 +15,11 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.session import join_path
 from tallyframe.sources.sinks import warehouse_root
+from tallyframe.sources.tables import read_if_exists
 
 SEED = 17
 
@@ -84,6 +86,14 @@ def model_path(spark: SparkSession, name: str) -> str:
     return join_path(warehouse_root(spark), "models", name)
 
 
+def load_model(spark: SparkSession, name: str) -> PipelineModel | None:
+    """The saved model ``name``, or None where none is stored."""
+    path = model_path(spark, name)
+    if read_if_exists(spark, join_path(path, "metadata"), StructType()) is None:
+        return None
+    return PipelineModel.load(path)
+
+
 def save_model(spark: SparkSession, model: PipelineModel, name: str) -> str:
     path = model_path(spark, name)
     model.write().overwrite().save(path)

@@ -57,6 +57,20 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, sf_small):
     assert {row.v for row in store.read("t", rows.schema).collect()} == {"new"}
 
 
+def test_a_long_log_keeps_what_still_holds(spark, monkeypatch):
+    monkeypatch.setattr("tallyframe.sources.store.ERA", 3)
+    store = open_store(spark, "eras")
+    schema = "day int, v int"
+    for k in range(8):
+        store.merge(f"batch {k}", [Change("latest", spark.createDataFrame([(k % 2, k)], schema), "day"),
+                                   Change("all", spark.createDataFrame([(k % 2, k)], schema), "day", adds=True)])
+    table = spark.createDataFrame([], schema).schema
+    assert sorted(r.v for r in store.read("latest", table, "day").collect()) == [6, 7]
+    assert sorted(r.v for r in store.read("all", table, "day").collect()) == list(range(8))
+    assert sorted(r.v for r in store.read("all", table, "day", [1]).collect()) == [1, 3, 5, 7]
+    assert all(store.has_merged(f"batch {k}") for k in range(8)) and len(store._log()) < 8 * 3 + 8
+
+
 def _half(spark, base, table, scratch, condition):
     folder = os.path.join(scratch, f"half-{table}-{abs(hash(condition))}")
     read_table(spark, base, table).where(condition).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
