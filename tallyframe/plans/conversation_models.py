@@ -51,7 +51,7 @@ def sentiment_pipeline(labels: list[str]) -> Pipeline:
         StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="folded", outputCol="tokens", pattern=TOKEN_PATTERN, gaps=False),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            regParam=0.01, elasticNetParam=0.0, maxIter=100),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),

@@ -11,18 +11,22 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier)
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.binning import stability, woe_iv
 from tallyframe.operators.separation import separation
 from tallyframe.plans.credit import (applications, loan_status_current, no_hit_population_of,
                                      outcome_window_of)
 from tallyframe.plans.history import entity_features_of
-from tallyframe.plans.modeling import SEED, fit_classifier, positive_probability, save_model
+from tallyframe.plans.modeling import SEED, fit_classifier, fit_features, positive_probability, save_model
+from tallyframe.plans.predictors import FEATURE_EDGES, STABILITY_SPLIT, select_features_of
 from tallyframe.session import cut_lineage
 from tallyframe.sources.sinks import publish
 from tallyframe.sources.tables import read_table
@@ -30,8 +34,10 @@ from tallyframe.sources.tables import read_table
 HOLDOUT_FROM = dt.date(2023, 6, 1)
 BASE_NUMERIC = ["bureau_score", "declared_income", "requested_amount", "term_months", "bureau_missing"]
 CATEGORICAL = ["product", "channel"]
-HISTORY_WINDOWS = (90, 365)
+HISTORY_VALUES = ["n_obs", "sum_value", "mean_value", "max_value", "days_since_last"]
 N_FOLDS = 5
+
+
 def probability_chunk():
     """Scan chunks for probabilities: 1,024 equal-width score slices."""
     return F.floor(F.col("score") * 1024)
@@ -39,8 +45,8 @@ def probability_chunk():
 
 def credit_design(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     """One row per application with label (development window only) and
-    features: application attributes plus history counts and means per
-    metric over 90 and 365 days. Returns the frame and its numeric columns.
+    features: application attributes plus every history feature of each
+    metric and look-back window. Returns the frame and its numeric columns.
 
     The frame is checkpointed, because every fit and score reads it again.
     """
@@ -48,15 +54,12 @@ def credit_design(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[s
     status = loan_status_current(spark, base_dir)
     labels = outcome_window_of(apps, status).select("app_id", F.col("bad").alias("label"))
     hist = entity_features_of(apps, read_table(spark, base_dir, "credit_history"))
-    hist = hist.where(F.col("window_days").isin(*HISTORY_WINDOWS))
-    metrics = sorted(r.metric for r in hist.select("metric").distinct().collect())
-    keys = [f"{m}_{w}" for m in metrics for w in HISTORY_WINDOWS]
+    series = sorted(f"{r.metric}_{r.window_days}" for r in hist.select("metric", "window_days").distinct().collect())
     wide = (hist.withColumn("_k", F.concat_ws("_", "metric", F.col("window_days").cast("string")))
-            .groupBy("app_id").pivot("_k", keys)
-            .agg(F.first("n_obs").alias("n"), F.first("mean_value").alias("mean")))
+            .groupBy("app_id").pivot("_k", series).agg(*[F.first(c).alias(c) for c in HISTORY_VALUES]))
     history_cols = [c for c in wide.columns if c != "app_id"]
     design = (apps.select("app_id", "customer_id", "app_date", "app_month", "product", "channel",
-                          "bureau_score", "declared_income",
+                          "employer_id", "bureau_score", "score_old", "declared_income",
                           F.col("requested_amount").cast("double").alias("requested_amount"),
                           "term_months", F.col("bureau_score").isNull().cast("double").alias("bureau_missing"))
               .join(labels, "app_id", "left").join(wide, "app_id", "left"))
@@ -126,35 +129,57 @@ def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 MLP_LAYERS = [128, 64, 32]
 # MLlib's perceptron has no weight decay or dropout; a short L-BFGS run is
-# its regularisation. Run to convergence, the network memorises the
-# repeated bad rows of the small thin-file population and ranks new
-# applicants no better than chance.
-MLP_ITERATIONS = 10
+# its regularisation. Run to convergence, the network can memorise the
+# repeated bad rows of the small thin-file population. How long it runs is
+# settled by cross-validation on the training rows.
+MLP_ITERATIONS = [5, 10, 20, 40]
+
+
+def _perceptron(width: int, iterations: int):
+    return MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label", layers=[width, *MLP_LAYERS, 2],
+                                          maxIter=iterations, seed=SEED)
+
+
+def pick_iterations(scaled: DataFrame, width: int, choices: list[int] = MLP_ITERATIONS, folds: int = 3) -> int:
+    """The number of iterations with the highest AUC over customer-grouped
+    folds of the training rows; the lowest of equal ones, and without both
+    classes in every fold."""
+    rows = cut_lineage(scaled.select("label", "scaled", F.pmod(F.xxhash64("customer_id"), F.lit(folds)).alias("fold")))
+
+    def auc(iterations):
+        parts = []
+        for fold in range(folds):
+            train = balance_classes(rows.where(F.col("fold") != fold))
+            if train.select("label").distinct().count() < 2:
+                return 0.0
+            model = _perceptron(width, iterations).fit(train)
+            parts.append(positive_probability(model, rows.where(F.col("fold") == fold), ["label"]))
+        return held_out_auc(reduce(DataFrame.unionByName, parts)) or 0.0
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = list(pool.map(auc, choices))
+    return choices[found.index(max(found))]
 
 
 def mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed-forward network (hidden layers 128, 64, 32; sigmoid units and
     cross-entropy as MLlib provides) for applicants without history,
     trained on thin-file development rows with features scaled on the
-    training rows only, stopped early (``MLP_ITERATIONS``) in place of
+    training rows only, stopped early (:func:`pick_iterations`) in place of
     weight decay. ReLU, dropout and focal loss are not available in
     MLlib."""
-    from pyspark.ml import PipelineModel
-    from tallyframe.plans.modeling import fit_features
     design, numeric = credit_design(spark, base_dir)
     apps = applications(spark, base_dir)
     thin = no_hit_population_of(apps, read_table(spark, base_dir, "credit_history")).select("app_id")
     numeric = [c for c in numeric if c not in ("bureau_score", "bureau_missing")]
     rows = design.join(thin, "app_id", "left_semi")
     train, _ = split(rows)
-    train = balance_classes(train)
     features, width = fit_features(train, numeric, CATEGORICAL)
     encoded = features.transform(train)
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True,
                             withStd=True).fit(encoded)
-    mlp = MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label",
-                                         layers=[width, *MLP_LAYERS, 2], maxIter=MLP_ITERATIONS,
-                                         seed=SEED).fit(scaler.transform(encoded))
+    scaled = cut_lineage(scaler.transform(encoded).select("customer_id", "label", "scaled"))
+    mlp = _perceptron(width, pick_iterations(scaled, width)).fit(balance_classes(scaled))
     model = PipelineModel(stages=[*features.stages, scaler, mlp])
     save_model(spark, model, "mlp_classifier")
     return positive_probability(model, rows, ["app_id"])
@@ -182,17 +207,21 @@ def _fold_scores(design, numeric, estimators: dict[str, object]) -> DataFrame:
     """Held-out scores of every estimator on every fold: (trial, fold, pd, label)."""
     dev = development_rows(design).withColumn("fold", fold_of(F.col("customer_id")))
 
+    def encode(fold):
+        """All rows, encoded as the fold's training rows say, once for all estimators."""
+        features, _ = fit_features(dev.where(F.col("fold") != fold), numeric, CATEGORICAL)
+        return cut_lineage(features.transform(dev).select("fold", "label", "features"))
+
     def run(job):
-        fold, (name, estimator) = job
-        model = fit_classifier(dev.where(F.col("fold") != fold), numeric, CATEGORICAL, estimator)
-        held = dev.where(F.col("fold") == fold)
-        return (positive_probability(model, held, ["fold", "label"])
+        (fold, rows), (name, estimator) = job
+        model = estimator.fit(rows.where(F.col("fold") != fold))
+        return (positive_probability(model, rows.where(F.col("fold") == fold), ["fold", "label"])
                 .withColumn("trial", F.lit(name)))
 
-    jobs = [(f, item) for f in range(N_FOLDS) for item in estimators.items()]
     # Fits are independent Spark jobs; submitting a few at once keeps executors busy.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        parts = list(pool.map(run, jobs))
+        encoded = list(enumerate(pool.map(encode, range(N_FOLDS))))
+        parts = list(pool.map(run, [(fold, item) for fold in encoded for item in estimators.items()]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -304,28 +333,35 @@ def rolling_retrain(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling_retrain_of(design, numeric)
 
 
+HEADCOUNT_EDGES = {"headcount": [50, 250, 1000, 5000]}
+EMPLOYER_CATEGORIES = ["sector", "size_band"]
+
+
+def scorecard_attributes(design: DataFrame) -> list[str]:
+    """Application and employer attributes that predict default on the
+    training rows and are stable over time, best first. Labels of held-out
+    rows have no part in the choice."""
+    edges = FEATURE_EDGES | HEADCOUNT_EDGES
+    train, _ = split(design)
+    before = F.col("app_date") < F.lit(STABILITY_SPLIT)
+    kept = select_features_of(woe_iv(train, edges, "label"), stability(design.where(before), design.where(~before), edges))
+    return [r.feature for r in kept.orderBy("rank").collect()]
+
+
 def scorecard_development(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-to-end scorecard build: development population, point-in-time
-    features, IV/PSI screening of the application attributes, elastic-net
-    fit on the kept attributes plus history features, saved model and a
-    validation report (volume, bad rate, KS, AUC and Gini on the training
-    and held-out rows, overall and per product)."""
-    from tallyframe.plans.predictors import (development_features, information_value_of,
-                                             population_stability_of, select_features_of)
-    apps = applications(spark, base_dir)
-    status = loan_status_current(spark, base_dir)
-    kept = select_features_of(information_value_of(development_features(apps, status)),
-                              population_stability_of(apps))
-    chosen = [r.feature for r in kept.collect()]
+    features, screening of the application and employer attributes,
+    elastic-net fit on the kept attributes plus history features, saved model
+    and a validation report (volume, bad rate, KS, AUC and Gini on the
+    training and held-out rows, overall and per product)."""
     design, numeric = credit_design(spark, base_dir)
-    history_cols = [c for c in numeric if c not in BASE_NUMERIC]
-    attrs = [c for c in chosen if c in design.columns] or ["bureau_score"]
-    features = [*attrs, "bureau_missing", *history_cols]
-    train, held = split(design)
-    model = fit_classifier(train, features, CATEGORICAL, elastic_net())
+    employers = read_table(spark, base_dir, "employers").select("employer_id", "headcount", *EMPLOYER_CATEGORIES)
+    design = cut_lineage(design.join(employers, "employer_id", "left"))
+    features = [*scorecard_attributes(design), "bureau_missing", *[c for c in numeric if c not in BASE_NUMERIC]]
+    train, _ = split(design)
+    model = fit_classifier(train, features, [*CATEGORICAL, *EMPLOYER_CATEGORIES], elastic_net())
     save_model(spark, model, "scorecard")
-    scored = positive_probability(model, development_rows(design),
-                                  ["product", "label", "app_date"])
+    scored = positive_probability(model, development_rows(design), ["product", "label", "app_date"])
     period = F.when(F.col("app_date") < F.lit(HOLDOUT_FROM), "train").otherwise("holdout")
     scored = scored.withColumn("period", period)
     per_product = separation(scored, ["period", "product"], "pd", "label", chunk=probability_chunk())

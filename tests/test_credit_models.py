@@ -63,6 +63,41 @@ def test_mlp_scores_thin_file_applicants(spark, data_root):
     assert _auc(spark, scores, base) > 0.5
 
 
+def test_iterations_are_chosen_on_training_rows(spark):
+    # Made-up rows: the label follows the first value, so a short run ranks them well.
+    from pyspark.ml.functions import array_to_vector
+    rows = spark.range(900).select(F.col("id").alias("customer_id"), (F.col("id") % 3 == 0).cast("double").alias("label"),
+                                   array_to_vector(F.array((F.col("id") % 3 == 0).cast("double"), F.rand(5))).alias("scaled"))
+    assert credit_models.pick_iterations(rows, 2, [1, 30]) == 30
+    assert credit_models.pick_iterations(rows.where("label = 0"), 2, [7, 30]) == 7
+
+
+def test_marginal_gini_ranks_a_planted_feature_first(spark, design):
+    frame, _ = design
+    planted = frame.withColumns({"planted": F.col("label") + F.pmod(F.xxhash64("app_id"), F.lit(5)) * 0.3,
+                                 "noise": F.pmod(F.xxhash64("app_id", F.lit(1)), F.lit(1000))})
+    rows = {r.candidate: r for r in credit_models.marginal_gini_of(planted, ["bureau_score", "declared_income", "planted", "noise"]).collect()}
+    assert set(rows) == {"planted", "noise", "product", "channel"} and len({r.base_gini for r in rows.values()}) == 1
+    assert rows["planted"].gain == max(r.gain for r in rows.values()) > 0.2
+    assert all(abs(r.gini_with - r.base_gini - r.gain) < 1e-12 for r in rows.values())
+
+
+def test_every_history_feature_is_a_model_input(spark, sf_small, design):
+    from tallyframe.plans.history import entity_features
+    series = entity_features(spark, sf_small).select("metric", "window_days").distinct().count()
+    assert len(design[1]) == len(credit_models.BASE_NUMERIC) + series * 5
+
+
+def test_scorecard_features_ignore_held_out_labels(spark, sf_small, design):
+    frame = design[0].join(spark.read.parquet(f"{sf_small}/employers.parquet").select("employer_id", "headcount"), "employer_id", "left")
+    held = F.col("app_date") >= F.lit(credit_models.HOLDOUT_FROM)
+    changed = frame.withColumn("label", F.when(held, 1 - F.col("label")).otherwise(F.col("label")))
+    chosen = credit_models.scorecard_attributes(frame)
+    assert chosen and chosen == credit_models.scorecard_attributes(changed)
+    report = credit_models.scorecard_development(spark, sf_small).collect()
+    assert {r.period for r in report} == {"train", "holdout"} and all(set(chosen) <= set(r.features.split(",")) for r in report)
+
+
 def test_tuning_ranks_by_mean_ks(spark, design):
     frame, numeric = design
     rows = credit_models.tune_model_of(frame, numeric).collect()

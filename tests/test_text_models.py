@@ -43,11 +43,13 @@ def test_hybrid_fraud_auc(spark, data_root):
     assert credit_models.held_out_auc(joined, score="p_fraud") > 0.6
 
 
-def test_embeddings_train_in_parallel(spark):
-    docs = spark.createDataFrame([("note", str(k), None, ["pay", "rent", "today"]) for k in range(40)],
+def test_embeddings_train_in_parallel_and_know_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TEXTS_PER_TASK", 10)
+    docs = spark.createDataFrame([("note", str(k), None, ["pay", "rent", "today"]) for k in range(40)] + [("note", "x", None, ["once"])],
                                  "source string, record_id string, turn int, tokens array<string>")
-    model = embeddings.embed_text_of(docs)[1]
-    assert model.getNumPartitions() == model.getMaxIter() == spark.sparkContext.defaultParallelism > 1
+    vectors, model = embeddings.embed_text_of(docs)
+    assert (model.getNumPartitions(), model.getMaxIter()) == (5, embeddings.EMBED_ITERATIONS)
+    assert any(vectors.where("record_id = 'x'").first().vector)
 
 
 def test_embeddings_fixed_length_and_equal_for_equal_text(spark, sf_small):
