@@ -1,11 +1,14 @@
-"""Counts of distinct members as of a point in time, without pairing rows."""
+"""Look-ups as of a point in time or next to a score, without pairing rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.ordered import running_totals
+from tallyframe.operators.ordered import carry_last, range_bucket, running_totals
+from tallyframe.session import cut_lineage
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -32,3 +35,54 @@ def members_so_far(sightings: DataFrame, probes: DataFrame, key: str, member: st
     found = counted.where(F.col("_row").isNotNull()).select("_row.*", F.col("_sum_new").cast("bigint").alias(name))
     keyless = probes.where(F.col(key).isNull()).withColumn(name, F.lit(None).cast("bigint"))
     return found.unionByName(keyless)
+
+
+def values_in_window(uses: DataFrame, probes: DataFrame, keys: Sequence[str], value: str, time: str, width: int,
+                     name: str, chunk: int = MICROS_PER_DAY) -> DataFrame:
+    """Add to each probe the number of distinct values its keys used in the ``width`` before it (its own time excluded).
+
+    A use keeps its value alive for ``width``; overlapping stretches of one
+    value are joined, so each stretch raises the count once where it begins
+    and lowers it once where it ends. No probe is paired with uses, and scans
+    are cut into chunks of time. ``time`` is an integer column of both
+    frames; keys must not be null, and uses without a value don't count.
+    """
+    keys, at, chunked = list(keys), F.col("_t"), F.floor(F.col("_t") / chunk)
+    seen = uses.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"), F.col(time).alias("_t")).distinct()
+    before = carry_last(seen.withColumn("_use", at), [*keys, "_value"], "_t", "_use", chunked, "_own", "_last")
+    begins = F.struct(at.alias("_t"), F.lit(1).alias("_step"))
+    ends = F.struct((F.col("_last") + width).alias("_t"), F.lit(-1).alias("_step"))
+    turns = before.where(F.col("_last").isNull() | (at > F.col("_last") + width)).select(
+        *keys, F.inline(F.filter(F.array(begins, ends), lambda x: x["_t"].isNotNull())))
+    last = seen.groupBy(*keys, "_value").agg((F.max("_t") + width).alias("_t")).select(*keys, "_t", F.lit(-1).alias("_step"))
+    asked = probes.select(*keys, F.col(time).alias("_t"), F.lit(0).alias("_step"), F.struct(*probes.columns).alias("_row"))
+    steps = turns.unionByName(last).withColumn("_row", F.lit(None).cast(asked.schema["_row"].dataType))
+    # Probes sort before the turns of the same time.
+    timeline = steps.unionByName(asked).withColumn("_at", F.struct("_t", F.col("_row").isNull().alias("turn")))
+    counted = running_totals(timeline, keys, "_at", ["_step"], chunked, prefix="_sum")
+    return counted.where(F.col("_row").isNotNull()).select("_row.*", F.col("_sum_step").cast("bigint").alias(name))
+
+
+def nearest_by_score(rows: DataFrame, donors: DataFrame, id_col: str, score_col: str) -> DataFrame:
+    """Add to each row ``donor_id``, the donor with the nearest score, and their ``distance``; ties go to the lowest id.
+
+    Rows and donors are sorted together once; the last donor below a row and
+    the next one above it are carried to it from both sides, over range
+    buckets of about equal size. Without a score or donors, both are null.
+    """
+    once = donors.where(F.col(score_col).isNotNull()).groupBy(F.col(score_col).cast("double").alias("_s")).agg(F.min(id_col).alias("_donor"))
+    asked = rows.select(F.col(score_col).cast("double").alias("_s"), F.struct(*rows.columns).alias("_row"))
+    both = cut_lineage(once.withColumn("_row", F.lit(None).cast(asked.schema["_row"].dataType)).unionByName(
+        asked.where(F.col("_s").isNotNull()).withColumn("_donor", F.lit(None).cast(once.schema["_donor"].dataType))))
+    _, bucket = range_bucket(both, [F.col("_s")])
+    is_row = F.col("_row").isNotNull()
+    sided = both.withColumns({"_bucket": bucket, "_up": F.struct("_s", is_row.alias("r")), "_down": F.struct((-F.col("_s")).alias("s"), is_row.alias("r")),
+                              "_at": F.when(~is_row, F.struct("_s", "_donor"))})
+    below = carry_last(sided, [], "_up", "_at", F.col("_bucket"), "_below").drop("_chunk")
+    sides = carry_last(below, [], "_down", "_at", -F.col("_bucket"), "_above").where(is_row)
+    choices = F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.abs(F.col(c)["_s"] - F.col("_s")).alias("distance"), F.col(c)["_donor"].alias("donor_id")))
+                        for c in ("_below", "_above")])
+    found = sides.select("_row.*", F.array_min(choices).alias("_best")).select(*rows.columns, "_best.donor_id", "_best.distance")
+    scoreless = rows.where(F.col(score_col).isNull()).select(
+        "*", F.lit(None).cast(once.schema["_donor"].dataType).alias("donor_id"), F.lit(None).cast("double").alias("distance"))
+    return found.unionByName(scoreless)

@@ -9,13 +9,17 @@ missing bureau score.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.asof import nearest_by_score
 from tallyframe.operators.ordered import ordered_position
 from tallyframe.operators.picking import pick_one
 from tallyframe.plans.credit import (CLEAN_APPLICATIONS_SQL, OUTCOME_WINDOW_SQL, applications,
                                      loan_status_current, outcome_window_of, window_bounds)
+from tallyframe.plans.modeling import fit_classifier, positive_probability
+from tallyframe.session import cut_lineage
 
 BAND_WIDTH = 50
 PARCEL_FACTOR = 1.5
@@ -111,6 +115,33 @@ def propensity_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return propensity_match_of(*_population(spark, base_dir))
 
 
+PROPENSITY_NUMERIC = ["bureau_score", "declared_income", "requested_amount", "term_months"]
+
+
+def approval_match_of(approved: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Match every reject to the approved applicant who was as likely to be approved.
+
+    Both frames carry the application's attributes. The likelihood comes from
+    a logistic model of the past decisions, so all attributes count, not one
+    score, and every reject finds a donor.
+    """
+    columns = ["app_id", *PROPENSITY_NUMERIC, "product", "channel"]
+    rows = cut_lineage(approved.select(*columns, F.lit(1.0).alias("label")).unionByName(
+        rejected.select(*columns, F.lit(0.0).alias("label"))))
+    model = fit_classifier(rows, PROPENSITY_NUMERIC, ["product", "channel"], LogisticRegression(regParam=0.01))
+    scored = cut_lineage(positive_probability(model, rows, ["app_id", "label"], "propensity"))
+    matched = nearest_by_score(scored.where("label = 0").drop("label"), scored.where("label = 1"), "app_id", "propensity")
+    outcome = approved.select(F.col("app_id").alias("donor_id"), "bad")
+    return matched.join(outcome, "donor_id", "left").select("app_id", "propensity", "donor_id", "distance", "bad")
+
+
+def approval_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reject with the outcome of the approved applicant nearest in approval propensity."""
+    apps = applications(spark, base_dir)
+    approved, rejected = reject_population(apps, loan_status_current(spark, base_dir))
+    return approval_match_of(apps.join(approved.select("app_id", "bad"), "app_id"), apps.join(rejected.select("app_id"), "app_id"))
+
+
 _POP_SQL = f"""
 WITH a AS ({CLEAN_APPLICATIONS_SQL}),
 ap AS (SELECT w.app_id, w.bad, a.bureau_score, (floor(a.bureau_score / {BAND_WIDTH}) * {BAND_WIDTH})::INTEGER AS band
