@@ -31,10 +31,12 @@ from tallyframe.llm import tables
 
 #: The split pattern of byte-level vocabularies: English clitics, then letters, digits, other signs and white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Encoded words that a worker remembers, to bound its memory.
-REMEMBERED = 150_000
+#: Encoded words that a worker remembers, and characters of the longest of them, to bound its memory.
+REMEMBERED, LONGEST = 300_000, 48
 #: Stands in the symbol list where a symbol was merged into the one before.
 GONE = 0xFFFFFFFF
+#: Tokens that are decoded at once.
+STEP = 1 << 16
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
@@ -66,37 +68,46 @@ class BytePairCodec:
         for token, i in self.special.items():
             self.strings[i] = token.encode()
         self._of_byte = [vocabulary[c] for c in sorted(byte, key=byte.get)]
-        self._merges = {}
+        # The rank of each pair, and the token that the merge of each rank makes.
+        self._ranks, self._made = {}, []
         for rank, pair in enumerate(parts["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self._merges[vocabulary[left] << 32 | vocabulary[right]] = rank << 24 | vocabulary[left + right]
+            self._ranks[vocabulary[left] << 32 | vocabulary[right]] = rank
+            self._made.append(vocabulary[left + right])
+        self._of_bytes = [self._ranks.get(a << 32 | b, -1) for a in self._of_byte for b in self._of_byte]
+        self._strings = np.frombuffer(b"".join(self.strings), np.uint8)
+        self._string_ends = np.cumsum([0, *map(len, self.strings)])
         self._at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self._piece = lru_cache(REMEMBERED)(self._encode_piece)
         self._spaced = lru_cache(REMEMBERED)(self._encode_spaced)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
-        merges, ids = self._merges.get, [self._of_byte[b] for b in piece]
+        ranks, ids, of_bytes = self._ranks.get, [self._of_byte[b] for b in piece], self._of_bytes
         size = len(ids)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        # A queue entry is merge * size + place, and a merge is its rank followed by the id it makes.
-        queue = [found * size + i for i in range(size - 1) if (found := merges(ids[i] << 32 | ids[i + 1])) is not None]
+        # A queue entry is rank * size + place.
+        queue = [found * size + i for i in range(size - 1) if (found := of_bytes[piece[i] << 8 | piece[i + 1]]) >= 0]
         heapify(queue)
         while queue:
-            merge, i = divmod(heappop(queue), size)
+            rank, i = divmod(heappop(queue), size)
             j = after[i]
-            if j == size or merges(ids[i] << 32 | ids[j]) != merge:
+            if j == size or ranks(ids[i] << 32 | ids[j]) != rank:
                 continue
-            ids[i] = made = merge & 0xFFFFFF
+            ids[i] = made = self._made[rank]
             ids[j] = GONE
             after[i] = k = after[j]
             if k < size:
                 before[k] = i
-                if (found := merges(made << 32 | ids[k])) is not None:
+                if (found := ranks(made << 32 | ids[k])) is not None:
                     heappush(queue, found * size + i)
-            if (h := before[i]) >= 0 and (found := merges(ids[h] << 32 | made)) is not None:
+            if (h := before[i]) >= 0 and (found := ranks(ids[h] << 32 | made)) is not None:
                 heappush(queue, found * size + h)
-        return [i for i in ids if i != GONE]
+        out, i = [], 0
+        while i < size:
+            out.append(ids[i])
+            i = after[i]
+        return out
 
     def _encode_piece(self, piece: str) -> bytes:
         return array("I", self.merge(piece.encode())).tobytes()
@@ -105,11 +116,14 @@ class BytePairCodec:
         """Ids of a space and ``word``, in a text where the next character is a space or the text ends."""
         if not word or word[-1].isspace():
             raise SpacesRun
-        return self._piece(" " + word) if word.isalpha() else self._encode_run(" " + word)
+        return self._remembered(" " + word) if word.isalpha() else self._encode_run(" " + word)
+
+    def _remembered(self, piece: str) -> bytes:
+        return self._piece(piece) if len(piece) <= LONGEST else self._encode_piece(piece)
 
     def _encode_run(self, text: str) -> bytes:
         """Ids of a text by the split pattern alone."""
-        return b"".join(map(self._piece, PIECES.findall(text)))
+        return b"".join(map(self._remembered, PIECES.findall(text)))
 
     def _encode_plain(self, text: str) -> bytes:
         """Ids of a text without special tokens.
@@ -122,6 +136,9 @@ class BytePairCodec:
         if words and (not head or head[-1].isspace()):
             return self._encode_run(text)
         try:
+            if len(max(words, key=len, default="")) > LONGEST:
+                return self._encode_run(head) + b"".join(
+                    (self._spaced if len(word) <= LONGEST else self._encode_spaced)(word) for word in words)
             return self._encode_run(head) + b"".join(map(self._spaced, words))
         except SpacesRun:
             return self._encode_run(text)
@@ -133,7 +150,14 @@ class BytePairCodec:
                         for k, part in enumerate(parts))
 
     def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        """Text of the ids: the strings of the vocabulary, gathered from one buffer in steps of bounded size."""
+        tokens, out = np.frombuffer(ids, "<u4"), []
+        for low in range(0, len(tokens), STEP):
+            starts = self._string_ends[tokens[low: low + STEP]]
+            sizes = self._string_ends[tokens[low: low + STEP] + 1] - starts
+            begin = np.cumsum(sizes) - sizes
+            out.append(self._strings[np.repeat(starts - begin, sizes) + np.arange(sizes.sum())].tobytes())
+        return b"".join(out).decode("utf-8", "replace")
 
 
 _CODECS: dict[str, BytePairCodec] = {}
