@@ -15,12 +15,12 @@ share one host; rows that repeat a page are neighbours like any others.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
 from itertools import chain
+from math import isqrt
 from zlib import compress, decompress
 
 import pyarrow as pa
@@ -106,21 +106,40 @@ def page_lines(html: str) -> list[tuple[str, str]]:
 
 
 def common_lines(a: list[int], b: list[int]) -> set[int]:
-    """Places in ``a`` of a longest common subsequence, by growing the lowest ends of ever longer ones."""
-    places = defaultdict(list)
+    """Places in ``a`` of a longest common subsequence.
+
+    A row of the alignment is one long integer with a bit for each line of
+    ``b``: 0 where the subsequence grows. Rows follow from each other by a few
+    operations on whole integers, so repeated lines cost nothing extra. Only
+    some rows are kept; those between them are worked out again on the way back.
+    """
+    places: dict[int, int] = defaultdict(int)
     for j, line in enumerate(b):
-        places[line].append(j)
-    ends: list[int] = []
-    chains: list[tuple] = []
-    for i, line in enumerate(a):
-        for j in reversed(places.get(line, ())):
-            k = bisect_left(ends, j)
-            chain = (i, chains[k - 1] if k else None)
-            ends[k:k + 1], chains[k:k + 1] = [j], [chain]
-    found, chain = set(), chains[-1] if chains else None
-    while chain:
-        found.add(chain[0])
-        chain = chain[1]
+        places[line] |= 1 << j
+    every, step = (1 << len(b)) - 1, max(1, isqrt(len(a)))
+
+    def rows(row: int, low: int) -> Iterator[int]:
+        yield row
+        for line in a[low: low + step]:
+            grown = row & places.get(line, 0)
+            row = (row + grown | row - grown) & every
+            yield row
+
+    kept = [every]
+    for low in range(0, len(a), step):
+        *_, last = rows(kept[-1], low)
+        kept.append(last)
+    found, i, j = set(), len(a), len(b)
+    for low in reversed(range(0, len(a), step)):
+        between = list(rows(kept[low // step], low))
+        while i > low and j:
+            if between[i - low] >> (j - 1) & 1:
+                j -= 1
+            else:
+                i -= 1
+                if between[i - low] >> (j - 1) & 1:
+                    found.add(i)
+                    j -= 1
     return found
 
 

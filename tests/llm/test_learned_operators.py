@@ -192,3 +192,11 @@ def test_common_lines_are_a_longest_common_subsequence():
         found = sorted(main_text.common_lines(a, b))
         rest = iter(b)
         assert len(found) == length(a, b) and all(a[i] in rest for i in found)
+
+
+def test_repeated_lines_are_aligned_quickly():
+    # Comparing every pair of equal lines would take minutes.
+    same = [7] * 20_000
+    assert len(main_text.common_lines(same, [1, *same[:-1]])) == 19_999
+    mixed = [k % 3 for k in range(6000)]
+    assert len(main_text.common_lines(mixed, mixed[1:])) == 5999
