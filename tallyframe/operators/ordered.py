@@ -195,3 +195,29 @@ def trailing_count(df: DataFrame, partition_cols: Sequence[str], micros: Column,
         "_own", "_row",
         (F.count_if(F.col("_own")).over(upto) + F.count_if(~F.col("_own")).over(after)).alias(name))
     return counted.where("_own").select("_row.*", F.col(name).cast("bigint"))
+
+
+def trailing_totals(df: DataFrame, partition_cols: Sequence[str], time: str, width: int, sums: dict[str, str]) -> DataFrame:
+    """Add sums over the rows of the same partition whose ``time`` lies in [t - width, t), 0 without any.
+
+    ``sums`` maps new column names to the columns they add up. Rows are cut
+    into width-wide buckets as in :func:`trailing_count`, each read together
+    with a shifted copy of the previous one.
+    """
+    parts, values = list(partition_cols), sorted(set(sums.values()))
+    bucket = F.floor(F.col(time) / F.lit(width))
+    # Both copies come from one scan.
+    copies = df.select(F.struct("*").alias("_row"), F.inline(F.array(
+        F.struct(bucket.alias("_b"), F.col(time).alias("_t"), F.lit(True).alias("_own")),
+        F.struct((bucket + 1).alias("_b"), (F.col(time) + width).alias("_t"), F.lit(False).alias("_own"))))).select(
+        *[F.col("_row")[c].alias(c) for c in parts], "_b", "_t", "_own", *[F.col("_row")[c].alias(f"_v_{c}") for c in values],
+        F.when(F.col("_own"), F.col("_row")).alias("_row"))
+    in_bucket = Window.partitionBy(*parts, "_b")
+    before = in_bucket.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    since = in_bucket.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def total(c: str) -> Column:
+        own, shifted = F.when(F.col("_own"), F.col(f"_v_{c}")), F.when(~F.col("_own"), F.col(f"_v_{c}"))
+        return F.coalesce(F.sum(own).over(before), F.lit(0)) + F.coalesce(F.sum(shifted).over(since), F.lit(0))
+
+    return copies.select("_own", "_row", *[total(c).alias(name) for name, c in sums.items()]).where("_own").select("_row.*", *sums)

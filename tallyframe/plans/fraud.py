@@ -16,9 +16,11 @@ from tallyframe.functions.dates import utc_date, utc_hour, utc_month
 from tallyframe.functions.predicates import clean_lower
 from tallyframe.functions.stats import ratio, sigmoid
 from tallyframe.functions.text import letter_tokens
-from tallyframe.operators.ordered import carry_last, ordered_position, running_totals, trailing_count
+from tallyframe.operators.ordered import (carry_last, ordered_position, running_totals, trailing_count,
+                                          trailing_totals)
 from tallyframe.operators.picking import pick_one
 from tallyframe.plans.transfers import clean_transfers, labelled_transfers
+from tallyframe.session import cut_lineage
 from tallyframe.sources.tables import read_table
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -79,59 +81,23 @@ def velocity_features_of(transfers: DataFrame, windows: dict[str, int] = VELOCIT
     transfer, amount against the mean of all earlier transfers and change
     of city, per transfer in (event_ts, transfer_id) order per customer.
 
-    Counts over [t - w, t) are differences of the customer's cumulative
-    totals just before t and just before t - w. Those look-ups are an as-of
-    scan: probe rows are interleaved with the transfers by time and pick up
-    the latest cumulative total carried forward, so no range frame ever
-    needs rows from outside its chunk.
+    One narrow row per transfer passes through all steps, so the transfers
+    are read and de-duplicated once and never joined to themselves.
     """
-    base = transfers.select("transfer_id", "customer_id", "amount", "city",
-                            F.unix_micros("event_ts").alias("m"), F.lit(1).alias("one"))
-    order = F.struct("m", "transfer_id")
-    cum = running_totals(base.withColumn("_ord", order), ["customer_id"], "_ord",
-                         ["one", "amount"], F.floor(F.col("m") / chunk_micros))
-    data = cum.select(
-        "customer_id", F.col("m").alias("key"), F.lit(1).alias("kind"), "transfer_id",
-        F.lit(None).cast("string").alias("probe"),
-        F.struct(F.col("cum_one").alias("n"), F.col("cum_amount").alias("amt"),
-                 F.col("m"), F.col("city")).alias("val"))
-    probe_list = [("now", 0)] + [(name, width) for name, width in windows.items()]
-    probes = base.select(
-        "customer_id", "transfer_id",
-        F.inline(F.array(*[F.struct(F.lit(name).alias("probe"),
-                                    (F.col("m") - F.lit(width)).alias("key"))
-                           for name, width in probe_list])))
-    probes = probes.select("customer_id", "key", F.lit(0).alias("kind"), "transfer_id", "probe",
-                           F.lit(None).cast(data.schema["val"].dataType).alias("val"))
-    timeline = data.unionByName(probes).withColumn("_ord", F.struct("key", "kind", "transfer_id"))
-    carried = carry_last(timeline, ["customer_id"], "_ord", "val",
-                         F.floor(F.col("key") / chunk_micros), "seen", "prev")
-    zero_amt = F.lit(0).cast(MONEY)
-    aggs = [F.max(F.when(F.col("kind") == 1, F.col("prev"))).alias("prev"),
-            F.max(F.when(F.col("kind") == 1, F.col("val"))).alias("cur")]
-    for name, _ in probe_list:
-        hit = F.col("probe") == name
-        aggs.append(F.max(F.when(hit, F.coalesce(F.col("seen.n"), F.lit(0)))).alias(f"n_{name}"))
-        aggs.append(F.max(F.when(hit, F.coalesce(F.col("seen.amt"), zero_amt))).alias(f"a_{name}"))
-    per = carried.groupBy("transfer_id").agg(*aggs)
-    out = [F.col("transfer_id")]
-    for name in windows:
-        out.append((F.col("n_now") - F.col(f"n_{name}")).cast("bigint").alias(f"n_{name}"))
-        out.append((F.col("a_now") - F.col(f"a_{name}")).cast(MONEY).alias(f"amt_{name}"))
-    earlier_n = F.col("_n") - 1
-    earlier_amt = (F.col("_cum_amt") - F.col("amount")).cast("double")
-    earlier_mean = F.try_divide(earlier_amt, earlier_n.cast("double"))
-    feats = per.select(
-        *out,
-        ((F.col("cur.m") - F.col("prev.m")) / 1e6).alias("secs_since_prev"),
-        F.col("prev.city").alias("_prev_city"), F.col("cur.n").alias("_n"),
-        F.col("cur.amt").alias("_cum_amt"), F.col("cur.city").alias("_city"))
-    return transfers.select("transfer_id", "customer_id", "amount").join(feats, "transfer_id").select(
-        "transfer_id", "customer_id", *[c for name in windows for c in (f"n_{name}", f"amt_{name}")],
-        "secs_since_prev",
-        F.when(F.col("_n") > 1, F.try_divide(F.col("amount").cast("double"), earlier_mean))
-        .alias("amount_ratio"),
-        (F.col("_city") != F.col("_prev_city")).alias("city_changed"))
+    rows = transfers.select("transfer_id", "customer_id", "amount", "city", F.unix_micros("event_ts").alias("m"), F.lit(1).alias("one"))
+    for name, width in windows.items():
+        rows = trailing_totals(rows, ["customer_id"], "m", width, {f"n_{name}": "one", f"amt_{name}": "amount"})
+    rows = cut_lineage(rows)
+    chunk = F.floor(F.col("m") / chunk_micros)
+    summed = running_totals(rows.withColumn("at", F.struct("m", "transfer_id")), ["customer_id"], "at", ["one", "amount"], chunk)
+    state = F.struct("m", "city", F.col("cum_one").alias("n"), F.col("cum_amount").cast("double").alias("amount"))
+    seen = carry_last(summed.withColumn("state", state), ["customer_id"], "at", "state", chunk, "own", "prev")
+    return seen.select(
+        "transfer_id", "customer_id",
+        *[c for name in windows for c in (F.col(f"n_{name}").cast("bigint").alias(f"n_{name}"), F.col(f"amt_{name}").cast(MONEY).alias(f"amt_{name}"))],
+        ((F.col("m") - F.col("prev.m")) / 1e6).alias("secs_since_prev"),
+        F.try_divide(F.col("amount").cast("double"), F.try_divide("prev.amount", "prev.n")).alias("amount_ratio"),
+        (F.col("city") != F.col("prev.city")).alias("city_changed"))
 
 
 def velocity_features(spark: SparkSession, base_dir: str) -> DataFrame:
