@@ -11,7 +11,8 @@ The documents are scanned against a bit filter of fixed size, not against the
 benchmark itself, so a large benchmark costs more candidates and loses none.
 
 Defined results: a null text has no words; an item without words has no window;
-a row without an id is reported as clean.
+a row without an id is reported as clean. Ids should be unique: rows that repeat
+one with different texts each report the hits of all of them.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ n-gram returns all languages that contain it. A text's language is the one with
 the most n-grams, after taking off the share that the filter reports by chance.
 
 Defined results: a null text or one without letters is ``und`` with score 0;
-a text without any known n-gram gets the most frequent language with score 0.
+a text without any known n-gram gets the most frequent language with score 0;
+rows that repeat an id are judged one by one.
 """
 
 from __future__ import annotations

@@ -15,7 +15,8 @@ chance of 1 in 20,000, and a more similar one still more rarely.
 
 Defined results: a text with fewer words than a shingle has its whole word
 sequence as its one shingle; a null or wordless text has an empty set and no
-links; a row without an id has no links and is kept.
+links; a row without an id has no links and is kept. Ids should be unique: of
+rows that repeat one with different texts, either text may decide.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ network on its documents, and the copies are averaged by the number of places
 they saw.
 
 Defined results: a null or wordless text has no tokens, a log-probability of 0
-and no perplexity.
+and no perplexity; rows that repeat an id are scored one by one.
 """
 
 from __future__ import annotations

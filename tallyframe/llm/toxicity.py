@@ -9,7 +9,8 @@ n * exp(-S) segments that score S or more; only segments expected less than once
 count. A logistic curve turns their summed significance into a probability.
 
 Defined results: a null or wordless text has no passages and the lowest score;
-without both toxic and clean training rows every score is 0.
+without both toxic and clean training rows every score is 0; rows that repeat an
+id are scored one by one.
 """
 
 from __future__ import annotations

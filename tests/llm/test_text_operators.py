@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyframe.llm import (byte_pairs, components, decontamination, near_duplicates, pseudo_likelihood, repeated_passages,
-                            sharding)
+from tallyframe.llm import (byte_pairs, components, decontamination, language_id, near_duplicates, pseudo_likelihood,
+                            repeated_passages, sharding, toxicity)
 from tallyframe.llm.words import LETTERS_DIGITS, split
 
 from .conftest import CLASHING, documents, prose
@@ -207,6 +207,8 @@ def test_likelihood_trains_on_every_place(spark, odd_rows):
     lambda d: byte_pairs.encode_texts(d, byte_pairs.read_definition()), repeated_passages.remove_repeats,
     repeated_passages.without_repeats, near_duplicates.near_duplicates, lambda d: sharding.assign_shards(d, 3),
     lambda d: decontamination.find_contamination(d, d.select(F.col("doc_id").alias("item_id"), "text")),
-    pseudo_likelihood.score_texts])
+    pseudo_likelihood.score_texts,
+    lambda d: language_id.identify(d, language_id.train_filters(d.withColumn("lang", F.lit("en")))),
+    lambda d: toxicity.find_toxicity(d, toxicity.train_toxicity(d, d.select("doc_id", F.lit(1).alias("toxic"))))])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(documents(spark, [])).count() == 0
