@@ -31,9 +31,7 @@ SCORE_TOP_BIN = 1000
 
 
 def development_features(apps: DataFrame, status: DataFrame) -> DataFrame:
-    window = outcome_window_of(apps, status).select("app_id", "bad")
-    return window.join(apps.drop("score_old"), "app_id").join(
-        apps.select("app_id", "score_old"), "app_id")
+    return outcome_window_of(apps, status).select("app_id", "bad").join(apps, "app_id")
 
 
 def information_value_of(dev: DataFrame) -> DataFrame:
