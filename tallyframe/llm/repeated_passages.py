@@ -25,10 +25,16 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import tables
 from tallyframe.llm.words import NON_SPACE, in_slices, split, whole_windows, windows
+from tallyframe.session import cut_lineage
 
 #: Difference covers by period: each difference modulo the period occurs between two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (1, 2, 4), 13: (0, 1, 3, 9), 31: (1, 5, 11, 24, 25, 27),
           39: (0, 1, 2, 4, 13, 18, 33)}
+#: The filter of repeated anchors has 2**FILTER_BITS bits (16 MB), whatever the size of the corpus. In a very large one
+#: it lets more anchors pass, and loses none.
+FILTER_BITS = 27
+#: 64-bit words of the filter in one piece (256 KB).
+PIECE = 1 << 15
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -44,7 +50,27 @@ def _rows(values: np.ndarray, ids: pa.Array, text_of: np.ndarray, places: np.nda
         ["id", "run", "place"])
 
 
-def _anchors(window: int):
+def _pack(cells: pa.Table) -> pa.Table:
+    """One piece of the filter as bytes, from its words that have a bit."""
+    piece = np.zeros(PIECE, np.int64)
+    at = cells["cell"].to_numpy()
+    piece[at % PIECE] = cells["bits"].to_numpy()
+    return pa.table({"piece": pa.array([at[0] // PIECE], pa.int64()), "bits": pa.array([piece.tobytes()], pa.binary())})
+
+
+def _bits_of(runs: DataFrame) -> np.ndarray:
+    """Bit filter over ``run``, built on the executors and collected in pieces of fixed size."""
+    place = f"shiftrightunsigned(run, {64 - FILTER_BITS})"
+    cells = runs.groupBy(F.expr(f"shiftright({place}, 6)").alias("cell")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({place} & 63 as int))")).alias("bits"))
+    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    for piece, bits in cells.groupBy(F.expr(f"cell div {PIECE}")).applyInArrow(_pack, "piece long, bits binary").collect():
+        out[piece * PIECE: (piece + 1) * PIECE] = np.frombuffer(bits, np.uint64)
+    return out
+
+
+def _anchors(window: int, repeated=None):
+    """Anchors of all texts; with the filter ``repeated``, only those that may stand in several documents."""
     on_cover, length = _plan(window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +80,15 @@ def _anchors(window: int):
             text_of = words.text_of_word()[at]
             place = at - words.first[text_of]
             keep = on_cover[place % len(on_cover)]
-            # 48 bits do to find candidates, and make smaller shuffles; full runs are compared by 64.
-            anchors = windows(words.hash, length)[at[keep]] >> np.uint64(16)
-            yield _rows(anchors, part["id"], text_of[keep], place[keep])
+            # 48 bits do to find candidates; full runs are compared by 64. The empty bytes come first, next to those
+            # that neighbouring rows share, where shuffles compress them away.
+            anchors = windows(words.hash, length)[at[keep]] & np.uint64(0xFFFFFFFFFFFF0000)
+            text_of, place = text_of[keep], place[keep]
+            if repeated is not None:
+                bit = anchors >> np.uint64(64 - FILTER_BITS)
+                passed = (repeated.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                anchors, text_of, place = anchors[passed], text_of[passed], place[passed]
+            yield _rows(anchors, part["id"], text_of, place)
 
     return run
 
@@ -130,7 +162,10 @@ def _cut(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
     firsts = digests.groupBy("x", "y", "z").agg(F.min("id").alias("oldest"), F.max("id").alias("newest")).where("oldest < newest")
     copies = digests.join(firsts, ["x", "y", "z"]).where("id > oldest").select("id", F.lit(True).alias("copy")).distinct()
     anchors = texts.select("id", "text").mapInArrow(_anchors(window), schema)
-    near = places(anchors.join(in_several(anchors), "run")).join(copies, "id", "left_anti")
+    repeated = cut_lineage(in_several(anchors).select("run"))
+    bits = docs.sparkSession.sparkContext.broadcast(_bits_of(repeated))
+    found = texts.select("id", "text").mapInArrow(_anchors(window, bits), schema)
+    near = places(found.join(repeated, "run")).join(copies, "id", "left_anti")
     # An outer join, as below, so that Spark shuffles the texts once for both.
     full = texts.join(near, "id", "left").mapInArrow(_full_runs(window), schema)
     later = places(full.join(in_several(full), "run").where("id > oldest"))
