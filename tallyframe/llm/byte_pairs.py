@@ -8,7 +8,8 @@ costs O(n log n), so a text that is one huge word is no trap. Decoding joins
 the byte strings of the tokens.
 
 Defined results: a null or empty text has no tokens and decodes to the empty
-text; the string of a special token in a text becomes that token.
+text; the string of a special token in a text becomes that token; rows that
+repeat an id are encoded one by one.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from tallyframe.llm import tables
 #: The split pattern of byte-level vocabularies: English clitics, then letters, digits, other signs and white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded words that a worker remembers, and characters of the longest of them, to bound its memory.
-REMEMBERED, LONGEST = 300_000, 48
+REMEMBERED, LONGEST = 150_000, 48
 #: Stands in the symbol list where a symbol was merged into the one before.
 GONE = 0xFFFFFFFF
 #: Tokens that are decoded at once.
@@ -116,7 +117,7 @@ class BytePairCodec:
         """Ids of a space and ``word``, in a text where the next character is a space or the text ends."""
         if not word or word[-1].isspace():
             raise SpacesRun
-        return self._remembered(" " + word) if word.isalpha() else self._encode_run(" " + word)
+        return self._encode_run(" " + word)
 
     def _remembered(self, piece: str) -> bytes:
         return self._piece(piece) if len(piece) <= LONGEST else self._encode_piece(piece)
@@ -136,10 +137,10 @@ class BytePairCodec:
         if words and (not head or head[-1].isspace()):
             return self._encode_run(text)
         try:
-            if len(max(words, key=len, default="")) > LONGEST:
-                return self._encode_run(head) + b"".join(
-                    (self._spaced if len(word) <= LONGEST else self._encode_spaced)(word) for word in words)
-            return self._encode_run(head) + b"".join(map(self._spaced, words))
+            piece, spaced = self._piece, self._spaced
+            if len(max(words, key=len, default="")) >= LONGEST:
+                piece, spaced = self._remembered, self._encode_spaced
+            return self._encode_run(head) + b"".join([piece(" " + word) if word.isalpha() else spaced(word) for word in words])
         except SpacesRun:
             return self._encode_run(text)
 
