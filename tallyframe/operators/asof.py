@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ordered import carry_last, range_bucket, running_totals
@@ -37,30 +38,41 @@ def members_so_far(sightings: DataFrame, probes: DataFrame, key: str, member: st
     return found.unionByName(keyless)
 
 
-def values_in_window(uses: DataFrame, probes: DataFrame, keys: Sequence[str], value: str, time: str, width: int,
-                     name: str, chunk: int = MICROS_PER_DAY) -> DataFrame:
+def values_in_window(uses: DataFrame, probes: DataFrame, keys: Sequence[str], value: str | Sequence[str], time: str, width: int,
+                     name: str | Sequence[str], chunk: int = MICROS_PER_DAY) -> DataFrame:
     """Add to each probe the number of distinct values its keys used in the ``width`` before it (its own time excluded).
 
+    With several ``value`` columns, each is counted under its own ``name``.
     A use keeps its value alive for ``width``; overlapping stretches of one
     value are joined, so each stretch raises the count once where it begins
-    and lowers it once where it ends. No probe is paired with uses, and scans
-    are cut into chunks of time. ``time`` is an integer column of both
-    frames; keys must not be null, and uses without a value don't count.
+    and lowers it once where it ends. No probe is paired with uses. Scans are
+    cut into chunks of time, at least ``width`` long; a use that still counts
+    in the next chunk is copied there, so all rows are dealt out once and
+    then only sorted in place. ``time`` is an integer column of both frames;
+    uses without a value don't count.
     """
-    keys, at, chunked = list(keys), F.col("_t"), F.floor(F.col("_t") / chunk)
-    seen = uses.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"), F.col(time).alias("_t")).distinct()
-    before = carry_last(seen.withColumn("_use", at), [*keys, "_value"], "_t", "_use", chunked, "_own", "_last")
-    begins = F.struct(at.alias("_t"), F.lit(1).alias("_step"))
-    ends = F.struct((F.col("_last") + width).alias("_t"), F.lit(-1).alias("_step"))
-    turns = before.where(F.col("_last").isNull() | (at > F.col("_last") + width)).select(
-        *keys, F.inline(F.filter(F.array(begins, ends), lambda x: x["_t"].isNotNull())))
-    last = seen.groupBy(*keys, "_value").agg((F.max("_t") + width).alias("_t")).select(*keys, "_t", F.lit(-1).alias("_step"))
-    asked = probes.select(*keys, F.col(time).alias("_t"), F.lit(0).alias("_step"), F.struct(*probes.columns).alias("_row"))
-    steps = turns.unionByName(last).withColumn("_row", F.lit(None).cast(asked.schema["_row"].dataType))
-    # Probes sort before the turns of the same time.
-    timeline = steps.unionByName(asked).withColumn("_at", F.struct("_t", F.col("_row").isNull().alias("turn")))
-    counted = running_totals(timeline, keys, "_at", ["_step"], chunked, prefix="_sum")
-    return counted.where(F.col("_row").isNotNull()).select("_row.*", F.col("_sum_step").cast("bigint").alias(name))
+    keys = list(keys)
+    counted = dict(zip(*[[x] if isinstance(x, str) else list(x) for x in (name, value)]))
+    chunk_of = lambda at: F.floor(at / max(chunk, width))
+    at = F.col("_t")
+    asked = probes.select(*keys, F.col(time).alias("_t"), F.struct(*probes.columns).alias("_row")).withColumn("_chunk", chunk_of(at))
+    seen = uses.select(*keys, F.col(time).alias("_t"), *[F.col(c).alias(f"_value_{n}") for n, c in counted.items()]).select(
+        "*", F.explode(F.sequence(chunk_of(at), chunk_of(at + width))).alias("_chunk"))
+    rows = seen.unionByName(asked, allowMissingColumns=True).repartition(*keys, "_chunk")
+    begins, ends = [], []
+    for n in counted:
+        same, used = Window.partitionBy(*keys, "_chunk", f"_value_{n}").orderBy("_t"), F.col(f"_value_{n}").isNotNull()
+        rows = rows.withColumns({f"_before_{n}": at - F.lag("_t").over(same), f"_after_{n}": F.lead("_t").over(same) - at})
+        alone = lambda gap: used & F.coalesce(F.col(gap) > width, F.lit(True))
+        begins.append(alone(f"_before_{n}").cast("int").alias(n))
+        ends.append((-alone(f"_after_{n}").cast("int")).alias(n))
+    turns = F.array(F.struct(at.alias("_at"), *begins), F.struct((at + width).alias("_at"), *ends))
+    matters = lambda turn: (chunk_of(turn["_at"]) <= F.col("_chunk")) & reduce(Column.__or__, [turn[n] != 0 for n in counted])
+    steps = F.when(F.col("_row").isNotNull(), F.slice(turns, 1, 1)).otherwise(F.filter(turns, matters))
+    earlier = Window.partitionBy(*keys, "_chunk").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    totals = rows.select(*keys, "_chunk", "_row", F.inline(steps)).select(
+        "_row", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).cast("bigint").alias(n) for n in counted])
+    return totals.where(F.col("_row").isNotNull()).select("_row.*", *counted)
 
 
 def nearest_by_score(rows: DataFrame, donors: DataFrame, id_col: str, score_col: str) -> DataFrame:

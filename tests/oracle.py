@@ -84,3 +84,8 @@ def assert_same(df, con, sql, float_tol=1e-6):
                 assert math.isclose(a, b, rel_tol=float_tol, abs_tol=float_tol), (c, g, w)
             else:
                 assert a == b, (c, g, w)
+
+
+def shuffles(df) -> int:
+    """How often the rows of ``df`` are dealt out anew by a key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.asof import nearest_by_score, values_in_window
 from tallyframe.plans import fraud_signals, rejects
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, shuffles
 
 
 @pytest.mark.parametrize("chunk", [1, 6, 500])
@@ -27,6 +27,11 @@ def test_usage_matches_sql(spark, data_root, folder):
     assert_same(fraud_signals.usage_diversity(spark, base), duck(base), fraud_signals.USAGE_DIVERSITY_SQL)
 
 
+def test_usage_deals_transfers_out_twice(spark, sf_tiny):
+    # Once to keep each transfer once, for uses and for probes alike, and once by customer and month for all three counts.
+    assert shuffles(fraud_signals.usage_diversity(spark, sf_tiny)) <= 3
+
+
 def test_nearest_scores_equal_brute_force(spark):
     rng = random.Random(9)
     score = lambda: rng.choice([0.5, 0.5, rng.randrange(20) / 16, rng.random()])
