@@ -2,7 +2,7 @@
 reporting, score-service metrics, cheap distinct and quantile estimates,
 destination account review, oversampling and note terms.
 
-Per-customer time scans are chunked by hour of event time: a customer
+Per-customer time scans are chunked by event time: a customer
 holding a tenth of all transfers is spread over many tasks, and values
 that cross chunk borders are carried through small per-chunk tables.
 """
@@ -16,16 +16,15 @@ from tallyframe.functions.dates import utc_date, utc_hour, utc_month
 from tallyframe.functions.predicates import clean_lower
 from tallyframe.functions.stats import ratio, sigmoid
 from tallyframe.functions.text import letter_tokens
-from tallyframe.operators.ordered import (carry_last, ordered_position, running_totals, trailing_count,
-                                          trailing_totals)
+from tallyframe.operators.ordered import before_chunks, ordered_position, trailing_count, trailing_totals
 from tallyframe.operators.picking import pick_one
 from tallyframe.plans.transfers import clean_transfers, labelled_transfers
-from tallyframe.session import cut_lineage
 from tallyframe.sources.tables import read_table
 
 MICROS_PER_HOUR = 3_600_000_000
 VELOCITY_WINDOWS = {"1h": MICROS_PER_HOUR, "24h": 24 * MICROS_PER_HOUR}
-CHUNK_MICROS = MICROS_PER_HOUR
+#: A month: few customers send so much in one that a task can't sort it, and most months of most customers hold several transfers.
+CHUNK_MICROS = 30 * 24 * MICROS_PER_HOUR
 MONEY = "decimal(24,2)"
 
 
@@ -75,6 +74,27 @@ def fraud_alerts_of(deliveries: DataFrame, holders: DataFrame) -> DataFrame:
     return alerts_of(scored)
 
 
+def with_earlier(rows: DataFrame, windows: dict[str, int] = VELOCITY_WINDOWS, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
+    """What each customer had sent before each row: ``n_`` and ``amt_`` per window [t - w, t), ``n_before`` and
+    ``amount_before`` over all earlier rows that ``counts``, and the last one's time and city as ``prev``.
+
+    ``rows`` holds transfer_id, customer_id, amount, city, the time ``m`` and
+    ``counts``. They are dealt out once, by customer and chunk of time.
+    """
+    span = max(chunk_micros, *windows.values())
+    rows = rows.withColumn("one", F.lit(1))
+    trailing = trailing_totals(rows, ["customer_id"], "m", {
+        name: item for w, width in windows.items() for name, item in ((f"n_{w}", ("one", width)), (f"amt_{w}", ("amount", width)))}, span)
+    place, counted = F.struct("m", "city"), {"n_before": F.when(F.col("counts"), 1), "amount_before": F.when(F.col("counts"), F.col("amount"))}
+    opening = before_chunks(rows.withColumn("_chunk", F.floor(F.col("m") / span)), ["customer_id"], "_chunk",
+                            {f"_{name}": c for name, c in counted.items()}, place, F.struct("m", "transfer_id"))
+    earlier = Window.partitionBy("customer_id", "_chunk").orderBy("m", "transfer_id").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = trailing.select("*", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(name) for name, c in counted.items()],
+                              F.last(place).over(earlier).alias("prev"))
+    return scanned.join(opening, ["customer_id", "_chunk"]).withColumns(
+        {name: F.col(name) + F.col(f"_{name}") for name in counted} | {"prev": F.coalesce("prev", "_last")})
+
+
 def velocity_features_of(transfers: DataFrame, windows: dict[str, int] = VELOCITY_WINDOWS,
                          chunk_micros: int = CHUNK_MICROS) -> DataFrame:
     """Trailing counts and amounts over [t - w, t), time since the previous
@@ -84,25 +104,20 @@ def velocity_features_of(transfers: DataFrame, windows: dict[str, int] = VELOCIT
     One narrow row per transfer passes through all steps, so the transfers
     are read and de-duplicated once and never joined to themselves.
     """
-    rows = transfers.select("transfer_id", "customer_id", "amount", "city", F.unix_micros("event_ts").alias("m"), F.lit(1).alias("one"))
-    for name, width in windows.items():
-        rows = trailing_totals(rows, ["customer_id"], "m", width, {f"n_{name}": "one", f"amt_{name}": "amount"})
-    rows = cut_lineage(rows)
-    chunk = F.floor(F.col("m") / chunk_micros)
-    summed = running_totals(rows.withColumn("at", F.struct("m", "transfer_id")), ["customer_id"], "at", ["one", "amount"], chunk)
-    state = F.struct("m", "city", F.col("cum_one").alias("n"), F.col("cum_amount").cast("double").alias("amount"))
-    seen = carry_last(summed.withColumn("state", state), ["customer_id"], "at", "state", chunk, "own", "prev")
+    seen = with_earlier(transfers.select("transfer_id", "customer_id", "amount", "city", F.unix_micros("event_ts").alias("m"),
+                                         F.lit(True).alias("counts")), windows, chunk_micros)
+    mean = F.try_divide(F.col("amount_before").cast("double"), F.col("n_before"))
     return seen.select(
         "transfer_id", "customer_id",
         *[c for name in windows for c in (F.col(f"n_{name}").cast("bigint").alias(f"n_{name}"), F.col(f"amt_{name}").cast(MONEY).alias(f"amt_{name}"))],
         ((F.col("m") - F.col("prev.m")) / 1e6).alias("secs_since_prev"),
-        F.try_divide(F.col("amount").cast("double"), F.try_divide("prev.amount", "prev.n")).alias("amount_ratio"),
+        F.try_divide(F.col("amount").cast("double"), mean).alias("amount_ratio"),
         (F.col("city") != F.col("prev.city")).alias("city_changed"))
 
 
 def velocity_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recent velocity, gap since the previous transfer, amount ratio and city change."""
-    return velocity_features_of(clean_transfers(spark, base_dir))
+    return velocity_features_of(clean_transfers(spark, base_dir, ["customer_id", "amount", "city"]))
 
 
 def fraud_type_key(c):

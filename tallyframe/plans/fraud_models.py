@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_hour
 from tallyframe.functions.text import letter_tokens
+from tallyframe.plans.customers import current_holders
 from tallyframe.plans.fraud import oversample_of, velocity_features_of
 from tallyframe.plans.modeling import fill_values, imputer, positive_probability, save_model
-from tallyframe.plans.transfers import clean_transfers, labelled_transfers
+from tallyframe.plans.transfers import clean_transfers, label_transactions_of
 from tallyframe.session import cut_lineage
+from tallyframe.sources.tables import read_table
 
 TRAIN_BEFORE = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
 NOTE_FEATURES = 1 << 12
 HYBRID_MODEL = "hybrid_fraud"
+HYBRID_COLUMNS = ["customer_id", "event_ts", "amount", "city", "note", "channel", "device_id"]
 HYBRID_NUMERIC = ["log_amount", "n_1h", "amt_1h", "n_24h", "amt_24h", "log_gap", "amount_ratio",
                   "city_changed", "night", "no_device", "no_segment"]
 
@@ -40,11 +43,11 @@ def hybrid_inputs(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def hybrid_design(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = clean_transfers(spark, base_dir)
-    labelled = labelled_transfers(spark, base_dir).withColumn("label", F.col("fraud").cast("double"))
-    velocity = velocity_features_of(clean).drop("customer_id")
-    rows = labelled.join(velocity, "transfer_id").join(
-        clean.select("transfer_id", "note", "channel", "device_id"), "transfer_id")
+    # The joins need the id anyway; said here, all of them share one de-duplicated table.
+    clean = clean_transfers(spark, base_dir, HYBRID_COLUMNS).where(F.col("transfer_id").isNotNull())
+    labelled = label_transactions_of(clean, read_table(spark, base_dir, "fraud_cases"), current_holders(spark, base_dir)).select(
+        "transfer_id", F.col("fraud").cast("double").alias("label"), "segment")
+    rows = clean.join(labelled, "transfer_id").join(velocity_features_of(clean).drop("customer_id"), "transfer_id")
     return cut_lineage(hybrid_inputs(rows, ["transfer_id", "event_ts", "label"]))
 
 
@@ -55,9 +58,10 @@ def hybrid_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     design = hybrid_design(spark, base_dir)
     train = design.where(F.col("event_ts") < F.lit(TRAIN_BEFORE))
     counts = train.select("transfer_id", F.col("label").cast("int").alias("fraud"))
-    copies = oversample_of(counts).groupBy("transfer_id").agg(F.count(F.lit(1)).alias("_copies"))
-    train = (train.join(copies, "transfer_id")
-             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies"))
+    # Only frauds are repeated, so only they are looked up: a small table, stored since every fitting step reads it.
+    copies = cut_lineage(oversample_of(counts).where("fraud = 1").groupBy("transfer_id").agg(F.count(F.lit(1)).alias("_copies")))
+    train = (train.join(copies, "transfer_id", "left")
+             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1))))).drop("_copy", "_copies"))
     fills = fill_values(train, HYBRID_NUMERIC)
     pipeline = Pipeline(stages=[
         imputer(fills),

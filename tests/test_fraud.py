@@ -1,10 +1,12 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.operators.ordered import trailing_totals
 from tallyframe.plans import fraud, transfers
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, shuffles
 
 CASES = [
     ("label_transactions", transfers.label_transactions, transfers.LABEL_TRANSACTIONS_SQL),
@@ -60,3 +62,19 @@ def test_oversample_counts(spark, sf_small):
     assert {r["count"] for r in per} <= {target // n1, target // n1 + 1}
     again = fraud.oversample_of(labelled)
     assert sorted(out.collect()) == sorted(again.collect())
+
+
+def test_velocity_deals_transfers_out_by_customer_once(spark, sf_tiny):
+    # Once for each transfer's first delivery and once by customer and month; the other tables have one row a month.
+    plan = fraud.velocity_features(spark, sf_tiny)
+    assert shuffles(plan) <= 6 and plan.count() == transfers.clean_transfers(spark, sf_tiny).count()
+
+
+def test_trailing_totals_equal_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(k, rng.choice("hhha"), rng.randrange(-5, 60), rng.randrange(9)) for k in range(150)]
+    table = spark.createDataFrame(rows, "id int, who string, t long, v long")
+    for span in (9, 10, 500):
+        got = trailing_totals(table, ["who"], "t", {"short": ("v", 2), "long": ("v", 9)}, span)
+        want = {(i, *(sum(v for _, w, s, v in rows if w == who and t - width <= s < t) for width in (2, 9))) for i, who, t, _ in rows}
+        assert {(r.id, r.short, r.long) for r in got.collect()} == want
