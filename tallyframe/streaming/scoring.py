@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.dates import utc_date
-from tallyframe.operators.ordered import running_totals
 from tallyframe.operators.picking import pick_one
 from tallyframe.plans.customers import current_holders
-from tallyframe.plans.fraud import CHUNK_MICROS, velocity_features_of
-from tallyframe.plans.fraud_models import HYBRID_MODEL, hybrid_classifier, hybrid_inputs
+from tallyframe.plans.fraud import MONEY, VELOCITY_WINDOWS, with_earlier
+from tallyframe.plans.fraud_models import HYBRID_COLUMNS, HYBRID_MODEL, hybrid_classifier, hybrid_inputs
 from tallyframe.plans.modeling import load_model, positive_probability
 from tallyframe.session import cut_lineage
 from tallyframe.sources.store import Change, TableStore
@@ -49,22 +48,21 @@ def arrival_velocity(new: DataFrame, recent: DataFrame, totals: DataFrame) -> Da
     ``recent`` holds the arrivals of at least the day before them, ``totals``
     what each customer had sent before this batch.
     """
-    columns = ["transfer_id", "customer_id", "amount", "city"]
-    arrived = new.select(*columns, "ingest_ts").unionByName(recent.select(*columns, "ingest_ts"))
-    velocity = velocity_features_of(arrived.withColumnRenamed("ingest_ts", "event_ts")).drop("customer_id", "amount_ratio")
-    order = F.struct(F.unix_micros("ingest_ts").alias("m"), "transfer_id")
-    summed = running_totals(new.select(*columns, "ingest_ts", order.alias("at"), F.lit(1).alias("one")), ["customer_id"], "at",
-                            ["one", "amount"], F.floor(F.col("at.m") / CHUNK_MICROS))
-    n_earlier = F.coalesce("n_before", F.lit(0)) + F.col("cum_one") - 1
-    earlier = (F.coalesce("amount_before", F.lit(0)) + F.col("cum_amount") - F.col("amount")).cast("double")
+    columns = ["transfer_id", "customer_id", "amount", "city", F.unix_micros("ingest_ts").alias("m")]
+    # The totals hold the recent arrivals already.
+    arrived = new.select(*columns, F.lit(True).alias("counts")).unionByName(recent.select(*columns, F.lit(False).alias("counts")))
+    before = totals.select("customer_id", F.col("n_before").alias("n_stored"), F.col("amount_before").alias("amount_stored"), "last_arrival", "last_city")
+    n_earlier = F.coalesce("n_stored", F.lit(0)) + F.col("n_before")
+    earlier = (F.coalesce("amount_stored", F.lit(0)) + F.col("amount_before")).cast("double")
     # Where no earlier transfer arrived lately, the last one before this batch counts.
-    quiet = F.col("secs_since_prev").isNull()
-    gap = (F.col("at.m") - F.unix_micros("last_arrival")) / 1e6
-    return summed.join(totals, "customer_id", "left").join(velocity, "transfer_id").select(
-        "transfer_id", "n_1h", "amt_1h", "n_24h", "amt_24h",
-        F.when(quiet, F.greatest(gap, F.lit(0.0))).otherwise(F.col("secs_since_prev")).alias("secs_since_prev"),
+    quiet = F.col("prev").isNull()
+    gap = F.when(quiet, F.greatest(F.col("m") - F.unix_micros("last_arrival"), F.lit(0))).otherwise(F.col("m") - F.col("prev.m"))
+    return with_earlier(arrived).where("counts").join(before, "customer_id", "left").select(
+        "transfer_id", "customer_id", *[F.col(f"n_{w}").cast("bigint").alias(f"n_{w}") if kind == "n" else F.col(f"amt_{w}").cast(MONEY).alias(f"amt_{w}")
+                                        for w in VELOCITY_WINDOWS for kind in ("n", "amt")],
+        (gap / 1e6).alias("secs_since_prev"),
         F.try_divide(F.col("amount").cast("double"), F.try_divide(earlier, n_earlier)).alias("amount_ratio"),
-        F.when(quiet, F.col("city") != F.col("last_city")).otherwise(F.col("city_changed")).alias("city_changed"))
+        (F.col("city") != F.when(quiet, F.col("last_city")).otherwise(F.col("prev.city"))).alias("city_changed"))
 
 
 def _grown(totals: DataFrame, new: DataFrame) -> DataFrame:
@@ -77,19 +75,21 @@ def _grown(totals: DataFrame, new: DataFrame) -> DataFrame:
     ).select("customer_id", "n_before", "amount_before", "last.*", "bucket")
 
 
-def score_arrivals(store: TableStore, batch: DataFrame, model: PipelineModel, name: str) -> None:
+def score_arrivals(store: TableStore, batch: DataFrame, segments: DataFrame, model: PipelineModel, name: str) -> None:
     """Score the transfers of ``batch`` that were not scored before; nothing if the batch ``name`` was merged already."""
     if store.has_merged(name):
         return
-    once = cut_lineage(pick_one(batch, ["transfer_id"], ["ingest_ts"]).withColumns({
+    once = cut_lineage(pick_one(batch, ["transfer_id"], ["ingest_ts"], carry=["ingest_ts", *HYBRID_COLUMNS]).withColumns({
         "event_date": utc_date(F.col("event_ts")), "arrival_date": utc_date(F.col("ingest_ts")),
         "bucket": F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).cast("int")}))
     scored = store.read("scores", SCORE_SCHEMA, "event_date", _days(once, "event_date"))
-    new = cut_lineage(once.join(scored.select("event_date", "transfer_id"), ["event_date", "transfer_id"], "left_anti"))
+    new = once if scored.isEmpty() else cut_lineage(
+        once.join(scored.select("event_date", "transfer_id"), ["event_date", "transfer_id"], "left_anti"))
     recent = store.read("arrivals", ARRIVAL_SCHEMA, "arrival_date", _days(new, "arrival_date", earlier=1))
     buckets = [row["bucket"] for row in new.select("bucket").distinct().collect()]
     totals = store.read("customers", TOTAL_SCHEMA, "bucket", buckets)
-    rows = new.join(arrival_velocity(new, recent, totals.drop("bucket")), "transfer_id")
+    velocity = arrival_velocity(new, recent, totals).join(segments, "customer_id", "left").drop("customer_id")
+    rows = new.join(velocity, "transfer_id")
     inputs = hybrid_inputs(rows, ["transfer_id", "customer_id", "event_ts", "event_date"])
     scores = positive_probability(model, inputs, ["transfer_id", "customer_id", "event_ts", "event_date"], "p_fraud")
     store.merge(name, [
@@ -109,10 +109,10 @@ def stream_hybrid_score(spark: SparkSession, base_dir: str, run_dir: str | None
         model = load_model(spark, HYBRID_MODEL)
     dirs = stream_dirs(spark, "stream_hybrid_score", run_dir)
     segments = cut_lineage(current_holders(spark, base_dir).select("customer_id", "segment"))
-    stream = read_stream(spark, base_dir, "transfers", max_files_per_trigger).join(segments, "customer_id", "left")
+    stream = read_stream(spark, base_dir, "transfers", max_files_per_trigger)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        score_arrivals(TableStore(batch.sparkSession, dirs["output"]), batch, model, str(epoch_id))
+        score_arrivals(TableStore(batch.sparkSession, dirs["output"]), batch, segments, model, str(epoch_id))
 
     run_available(stream.writeStream.foreachBatch(sink), dirs["checkpoint"])
     return TableStore(spark, dirs["output"]).read("scores", SCORE_SCHEMA, "event_date").drop("event_date")
