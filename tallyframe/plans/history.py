@@ -7,7 +7,7 @@ Features for an application read only history strictly before its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_month
@@ -59,34 +59,27 @@ def entity_features_of(apps: DataFrame, history: DataFrame,
     spans = F.array(*[F.lit(w * MICROS_PER_DAY) for w in windows])
     rows = once.where(usable(F.col("value")) & F.col("metric").isNotNull()).select(
         "customer_id", "metric", "value", F.unix_micros("observed_ts").alias("_orig"), F.explode(spans).alias("_span"))
-    # Each history row twice from one scan: in its own bucket (kind 1) and
-    # shifted into the next one (kind 2).
-    bucket = F.floor(F.col("_orig") / F.col("_span"))
-    history_rows = rows.select(
-        "customer_id", "metric", "_span", "value", "_orig", F.lit(None).cast("bigint").alias("app_id"),
-        F.inline(F.array(
-            F.struct(bucket.alias("_b"), F.col("_orig").alias("_t"), F.lit(1).alias("_kind")),
-            F.struct((bucket + 1).alias("_b"), (F.col("_orig") + F.col("_span")).alias("_t"), F.lit(2).alias("_kind")))))
+    bucket, at = F.floor(F.col("_orig") / F.col("_span")), F.col("_orig")
     anchors = apps.select(
         "customer_id", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"),
         F.unix_micros("applied_ts").alias("_t"), "app_id").select("*", F.explode(spans).alias("_span")).select(
-        "customer_id", "metric", "_span", F.lit(None).cast("double").alias("value"),
-        F.lit(None).cast("bigint").alias("_orig"), "app_id", F.floor(F.col("_t") / F.col("_span")).alias("_b"), "_t",
-        F.lit(0).alias("_kind"))
+        "customer_id", "metric", "_span", F.floor(F.col("_t") / F.col("_span")).alias("_b"), "_t", "app_id")
     bucket_rows = Window.partitionBy("customer_id", "metric", "_span", "_b")
     in_own = bucket_rows.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     in_previous = bucket_rows.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, 0)
-    parts = []
-    for kind, frame in ((1, in_own), (2, in_previous)):
-        of_kind = F.col("_kind") == kind
-        v = F.when(of_kind, F.col("value"))
-        parts.append((F.count(v).over(frame), F.sum(v).over(frame), F.max(v).over(frame),
-                      F.max(F.when(of_kind, F.col("_orig"))).over(frame)))
-    (n1, s1, m1, l1), (n2, s2, m2, l2) = parts
-    long = anchors.unionByName(history_rows).select(
-        "app_id", "metric", "_t", "_kind", (F.col("_span") / MICROS_PER_DAY).alias("window_days"), (n1 + n2).alias("n"),
-        (F.coalesce(s1, F.lit(0.0)) + F.coalesce(s2, F.lit(0.0))).alias("s"),
-        F.greatest(m1, m2).alias("m"), F.greatest(l1, l2).alias("last")).where(F.col("_kind") == 0)
+
+    def seen(shift: int, frame: WindowSpec) -> DataFrame:
+        """What each application sees of the bucket ``shift`` before its own."""
+        moved = rows.select("customer_id", "metric", "_span", (bucket + shift).alias("_b"), (at + F.col("_span") * shift).alias("_t"), "value")
+        latest = F.max(F.when(F.col("value").isNotNull(), F.col("_t"))).over(frame) - F.col("_span") * shift
+        return anchors.unionByName(moved, allowMissingColumns=True).select(
+            "app_id", "metric", "_span", "_t", F.count("value").over(frame).alias("n"), F.sum("value").over(frame).alias("s"),
+            F.max("value").over(frame).alias("m"), latest.alias("last")).where(F.col("app_id").isNotNull())
+
+    # Each part is sorted by itself: one task then holds a quarter of what it would for both at once.
+    long = seen(0, in_own).unionByName(seen(1, in_previous)).groupBy("app_id", "metric", "_span", "_t").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("m").alias("m"), F.max("last").alias("last")).withColumn(
+        "window_days", F.col("_span") / MICROS_PER_DAY)
     n_obs = F.col("n").cast("bigint")
     some = n_obs > 0
     return long.select(

@@ -70,3 +70,9 @@ def test_entity_features_edges_equal_brute_force(spark):
                     assert r.days_since_last == (t - max(ts for ts, _ in inside)) // day
                 else:
                     assert r.sum_value is None and r.max_value is None and r.days_since_last is None
+
+
+def test_history_windows_are_sorted_one_at_a_time(spark, sf_tiny):
+    # Each window runs below the union of their results, so that no task holds the rows of both.
+    plan = history.entity_features(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Union") < plan.index("Window")
