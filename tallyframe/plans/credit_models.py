@@ -34,7 +34,6 @@ from tallyframe.sources.tables import read_table
 HOLDOUT_FROM = dt.date(2023, 6, 1)
 BASE_NUMERIC = ["bureau_score", "declared_income", "requested_amount", "term_months", "bureau_missing"]
 CATEGORICAL = ["product", "channel"]
-HISTORY_VALUES = ["n_obs", "sum_value", "mean_value", "max_value", "days_since_last"]
 N_FOLDS = 5
 
 
@@ -53,10 +52,7 @@ def credit_design(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[s
     apps = applications(spark, base_dir)
     status = loan_status_current(spark, base_dir)
     labels = outcome_window_of(apps, status).select("app_id", F.col("bad").alias("label"))
-    hist = entity_features_of(apps, read_table(spark, base_dir, "credit_history"))
-    series = sorted(f"{r.metric}_{r.window_days}" for r in hist.select("metric", "window_days").distinct().collect())
-    wide = (hist.withColumn("_k", F.concat_ws("_", "metric", F.col("window_days").cast("string")))
-            .groupBy("app_id").pivot("_k", series).agg(*[F.first(c).alias(c) for c in HISTORY_VALUES]))
+    wide = entity_features_of(apps, read_table(spark, base_dir, "credit_history"), wide=True)
     history_cols = [c for c in wide.columns if c != "app_id"]
     design = (apps.select("app_id", "customer_id", "app_date", "app_month", "product", "channel",
                           "employer_id", "bureau_score", "score_old", "declared_income",

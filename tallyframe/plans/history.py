@@ -7,7 +7,7 @@ Features for an application read only history strictly before its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_month
@@ -19,6 +19,8 @@ from tallyframe.sources.tables import read_table
 WINDOWS_DAYS = (30, 90, 365)
 MICROS_PER_DAY = 86_400_000_000
 PAYROLL_METRIC = "payroll_deposit"
+#: Values of each metric and window, with their types.
+HISTORY_VALUES = {"n_obs": "bigint", "sum_value": "double", "mean_value": "double", "max_value": "double", "days_since_last": "int"}
 
 
 def history_once(history: DataFrame) -> DataFrame:
@@ -41,53 +43,68 @@ def monthly_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_history_of(read_table(spark, base_dir, "credit_history"))
 
 
-def entity_features_of(apps: DataFrame, history: DataFrame,
-                       windows: tuple[int, ...] = WINDOWS_DAYS) -> DataFrame:
+def entity_features_of(apps: DataFrame, history: DataFrame, windows: tuple[int, ...] = WINDOWS_DAYS,
+                       wide: bool = False) -> DataFrame:
     """Per (app_id, metric, window): count, sum, mean, max and days since the
     latest usable history row in [applied_ts - window, applied_ts).
 
+    With ``wide``, one row per application instead, with a column
+    ``<metric>_<window>_<value>`` for each metric, window and value.
+
     No application is paired with history rows. For each window, the history
-    of a customer and metric is cut into buckets as wide as the window; an
-    application sees the earlier part of its own bucket and, through a copy
-    shifted forward by one bucket, the tail of the previous one. Both parts
-    are growing frames, the second in descending time order, so the work is
-    linear in the rows of a customer.
+    of a customer is cut into buckets as wide as the window; an application
+    sees the earlier part of its own bucket and, through a copy shifted
+    forward by one bucket, the tail of the previous one. Both parts are
+    growing frames, the second in descending time order, so the work is
+    linear in the rows of a customer. All metrics are totalled side by side,
+    so an application takes one row per window and part, not one per metric.
     """
-    once = history_once(history)
-    metrics = sorted(r.metric for r in once.select("metric").distinct().collect()
-                     if r.metric is not None)
+    metrics = sorted(r.metric for r in history.select("metric").distinct().collect() if r.metric is not None)
     spans = F.array(*[F.lit(w * MICROS_PER_DAY) for w in windows])
-    rows = once.where(usable(F.col("value")) & F.col("metric").isNotNull()).select(
-        "customer_id", "metric", "value", F.unix_micros("observed_ts").alias("_orig"), F.explode(spans).alias("_span"))
+    rows = history_once(history).where(usable(F.col("value")) & F.col("metric").isNotNull()).select(
+        "customer_id", F.array_position(F.lit(metrics), F.col("metric")).cast("int").alias("_metric"), "value",
+        F.unix_micros("observed_ts").alias("_orig"), F.explode(spans).alias("_span"))
     bucket, at = F.floor(F.col("_orig") / F.col("_span")), F.col("_orig")
-    anchors = apps.select(
-        "customer_id", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"),
-        F.unix_micros("applied_ts").alias("_t"), "app_id").select("*", F.explode(spans).alias("_span")).select(
-        "customer_id", "metric", "_span", F.floor(F.col("_t") / F.col("_span")).alias("_b"), "_t", "app_id")
-    bucket_rows = Window.partitionBy("customer_id", "metric", "_span", "_b")
+    anchors = apps.where(F.col("app_id").isNotNull()).select(
+        "customer_id", F.unix_micros("applied_ts").alias("_t"), "app_id", F.explode(spans).alias("_span")).withColumn(
+        "_b", F.floor(F.col("_t") / F.col("_span")))
+    bucket_keys = ["customer_id", "_span", "_b"]
+    bucket_rows = Window.partitionBy(*bucket_keys)
     in_own = bucket_rows.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     in_previous = bucket_rows.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, 0)
+    numbers = range(1, len(metrics) + 1)
 
     def seen(shift: int, frame: WindowSpec) -> DataFrame:
         """What each application sees of the bucket ``shift`` before its own."""
-        moved = rows.select("customer_id", "metric", "_span", (bucket + shift).alias("_b"), (at + F.col("_span") * shift).alias("_t"), "value")
-        latest = F.max(F.when(F.col("value").isNotNull(), F.col("_t"))).over(frame) - F.col("_span") * shift
-        return anchors.unionByName(moved, allowMissingColumns=True).select(
-            "app_id", "metric", "_span", "_t", F.count("value").over(frame).alias("n"), F.sum("value").over(frame).alias("s"),
-            F.max("value").over(frame).alias("m"), latest.alias("last")).where(F.col("app_id").isNotNull())
-
-    # Each part is sorted by itself: one task then holds a quarter of what it would for both at once.
-    long = seen(0, in_own).unionByName(seen(1, in_previous)).groupBy("app_id", "metric", "_span", "_t").agg(
-        F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("m").alias("m"), F.max("last").alias("last")).withColumn(
-        "window_days", F.col("_span") / MICROS_PER_DAY)
-    n_obs = F.col("n").cast("bigint")
-    some = n_obs > 0
-    return long.select(
-        "app_id", "metric", F.col("window_days").cast("int"), n_obs.alias("n_obs"),
-        F.when(some, F.col("s")).alias("sum_value"),
-        F.when(some, F.col("s") / n_obs).alias("mean_value"),
-        F.when(some, F.col("m")).alias("max_value"),
-        F.when(some, F.floor((F.col("_t") - F.col("last")) / MICROS_PER_DAY)).cast("int").alias("days_since_last"))
+        moved = rows.select("customer_id", "_metric", "_span", (bucket + shift).alias("_b"), (at + F.col("_span") * shift).alias("_t"), "value")
+        totals = []
+        for i in numbers:
+            value, time = (F.when(F.col("_metric") == i, F.col(c)) for c in ("value", "_t"))
+            totals += [F.count(value).over(frame).alias(f"n{i}"), F.sum(value).over(frame).alias(f"s{i}"), F.max(value).over(frame).alias(f"m{i}"),
+                       (F.max(time).over(frame) - F.col("_span") * shift).alias(f"last{i}")]
+        # Most buckets of a customer hold no application: their rows need no sorting.
+        near = moved.join(anchors.select(*bucket_keys), bucket_keys, "left_semi")
+        return anchors.unionByName(near, allowMissingColumns=True).select("app_id", "_span", "_t", *totals).where(F.col("app_id").isNotNull())
+
+    def values(i: int) -> list[Column]:
+        n, some = F.col(f"n{i}"), F.col(f"n{i}") > 0
+        return [n.alias("n_obs"), F.when(some, F.col(f"s{i}")).alias("sum_value"), F.when(some, F.col(f"s{i}") / n).alias("mean_value"),
+                F.when(some, F.col(f"m{i}")).alias("max_value"),
+                F.when(some, F.floor((F.col("_t") - F.col(f"last{i}")) / MICROS_PER_DAY)).cast("int").alias("days_since_last")]
+
+    # Each part is sorted by itself, so a task holds less at once; dealt out by application, all that follows stays in place.
+    found = seen(0, in_own).unionByName(seen(1, in_previous)).repartition("app_id").groupBy("app_id", "_span", "_t").agg(
+        F.count(F.lit(1)).alias("_parts"),
+        *[total(f"{name}{i}").alias(f"{name}{i}") for i in numbers for name, total in (("n", F.sum), ("s", F.sum), ("m", F.max), ("last", F.max))])
+    days = (F.col("_span") / MICROS_PER_DAY).cast("int").alias("window_days")
+    if wide:
+        by_window = found.select("app_id", days, F.struct(*[F.struct(*values(i)).alias(f"v{i}") for i in numbers], F.lit(1).alias("_any")).alias("_all"))
+        one = by_window.groupBy("app_id").agg(*[F.first(F.when(F.col("window_days") == w, F.col("_all")), ignorenulls=True).alias(f"w{w}") for w in windows])
+        series = sorted((f"{m}_{w}", f"w{w}.v{i}") for i, m in enumerate(metrics, 1) for w in windows)
+        return one.select("app_id", *[F.col(f"{source}.{v}").alias(f"{name}_{v}") for name, source in series for v in HISTORY_VALUES])
+    none = F.struct(F.lit("").alias("metric"), days, *[F.lit(None).cast(t).alias(v) for v, t in HISTORY_VALUES.items()])
+    each = F.array(*[F.struct(F.lit(m).alias("metric"), days, *values(i)) for i, m in enumerate(metrics, 1)]) if metrics else F.slice(F.array(none), 1, 0)
+    return found.select("app_id", F.inline(each))
 
 
 def entity_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -76,3 +76,28 @@ def test_history_windows_are_sorted_one_at_a_time(spark, sf_tiny):
     # Each window runs below the union of their results, so that no task holds the rows of both.
     plan = history.entity_features(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Union") < plan.index("Window")
+
+
+def _few_applications(spark):
+    apps = spark.sql("SELECT id AS app_id, id % 7 AS customer_id, timestamp'2022-01-01' + make_dt_interval(id * 9) AS applied_ts FROM range(60)")
+    rows = spark.sql("""SELECT id % 9 AS customer_id, timestamp'2021-06-01' + make_dt_interval(id * 2, id % 24) AS observed_ts, 'bureau' AS source,
+                        concat('m', id % 3) AS metric, CASE WHEN id % 11 > 0 THEN id / 4D END AS value FROM range(400)""")
+    return apps, rows
+
+
+def test_wide_history_features_equal_the_long_ones(spark):
+    apps, rows = _few_applications(spark)
+    wide = history.entity_features_of(apps, rows, wide=True)
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    # Rows are dealt out by application once after the windows, and then stay in place.
+    assert plan[:plan.index("Union")].count("Exchange") == 1
+    got = {(r["app_id"], c): r[c] for r in wide.collect() for c in wide.columns[1:]}
+    want = {(r["app_id"], f"{r['metric']}_{r['window_days']}_{v}"): r[v]
+            for r in history.entity_features_of(apps, rows).collect() for v in history.HISTORY_VALUES}
+    assert got == want and len(got) == 60 * 3 * 3 * 5 and any(v for (_, c), v in got.items() if c == "m1_30_n_obs")
+
+
+def test_history_features_without_history(spark):
+    apps, rows = _few_applications(spark)
+    assert history.entity_features_of(apps, rows.limit(0)).count() == 0
+    assert history.entity_features_of(apps, rows.limit(0), wide=True).columns == ["app_id"]
