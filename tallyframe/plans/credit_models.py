@@ -25,7 +25,7 @@ from tallyframe.operators.separation import separation
 from tallyframe.plans.credit import (applications, loan_status_current, no_hit_population_of,
                                      outcome_window_of)
 from tallyframe.plans.history import entity_features_of
-from tallyframe.plans.modeling import SEED, fit_classifier, fit_features, positive_probability, save_model
+from tallyframe.plans.modeling import SEED, fill_values, fit_classifier, fit_features, positive_probability, save_model
 from tallyframe.plans.predictors import FEATURE_EDGES, STABILITY_SPLIT, select_features_of
 from tallyframe.session import cut_lineage
 from tallyframe.sources.sinks import publish
@@ -267,9 +267,10 @@ MARGINAL_BASE = ["bureau_score", "declared_income"]
 def marginal_gini_of(design: DataFrame, numeric: list[str]) -> DataFrame:
     train, held = split(design)
     spark = design.sparkSession
+    fills = fill_values(train, list(dict.fromkeys([*MARGINAL_BASE, *numeric])))
 
     def gini(num, cat):
-        model = fit_classifier(train, num, cat, elastic_net())
+        model = fit_classifier(train, num, cat, elastic_net(), fills=fills)
         auc = held_out_auc(positive_probability(model, held, ["label"]))
         return None if auc is None else 2 * auc - 1
 

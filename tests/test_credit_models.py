@@ -82,6 +82,18 @@ def test_marginal_gini_ranks_a_planted_feature_first(spark, design):
     assert all(abs(r.gini_with - r.base_gini - r.gain) < 1e-12 for r in rows.values())
 
 
+def test_marginal_gini_takes_training_means_once(spark, monkeypatch):
+    from tallyframe.plans import modeling
+    # Made-up loans: income tells the bad ones, on both sides of the holdout date.
+    rows = spark.sql("""SELECT id AS app_id, DATE'2023-01-01' + CAST(id AS int) AS app_date, CAST(id % 3 = 0 AS int) AS label, 600 + id % 7 AS bureau_score,
+                        id % 3 + id % 5 / 2D AS declared_income, CASE WHEN id % 4 > 0 THEN id % 11 END AS other, 'a' AS product, 'b' AS channel FROM range(300)""")
+    calls, means = [], modeling.fill_values
+    for module in (modeling, credit_models):
+        monkeypatch.setattr(module, "fill_values", lambda *a: calls.append(a) or means(*a), raising=False)
+    found = credit_models.marginal_gini_of(rows, ["bureau_score", "declared_income", "other"]).collect()
+    assert {r.candidate for r in found} == {"other", "product", "channel"} and len(calls) == 1
+
+
 def test_every_history_feature_is_a_model_input(spark, sf_small, design):
     from tallyframe.plans.history import entity_features
     series = entity_features(spark, sf_small).select("metric", "window_days").distinct().count()
