@@ -131,60 +131,87 @@ def _log_softmax(raw: np.ndarray) -> np.ndarray:
     return raw
 
 
+def _softmax(raw: np.ndarray) -> np.ndarray:
+    """Probabilities down each column, in place."""
+    raw -= raw.max(0)
+    np.exp(raw, out=raw)
+    raw /= raw.sum(0)
+    return raw
+
+
+def _class_scores(weights: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs and hidden values at each place, and the scores of the classes (rows) there (columns)."""
+    seen = weights["words"].take(around, 0).reshape(len(around), -1)
+    hidden = seen @ weights["inner"]
+    hidden += weights["inner_bias"]
+    np.tanh(hidden, out=hidden)
+    raw = weights["outer"].T @ hidden.T
+    raw += weights["outer_bias"].T
+    return seen, hidden, raw
+
+
 def forward(weights: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Inputs, hidden values and log-probabilities of the classes at each place."""
-    seen = weights["words"].take(around, 0).reshape(len(around), -1)
-    hidden = np.tanh(seen @ weights["inner"] + weights["inner_bias"])
-    return seen, hidden, _log_softmax(weights["outer"].T @ hidden.T + weights["outer_bias"].T).T
+    seen, hidden, raw = _class_scores(weights, around)
+    return seen, hidden, _log_softmax(raw).T
 
 
-def _by_class(vocabulary: Vocabulary, classes: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-    """The places of each class that occurs, and the ranks of its tokens."""
-    order = np.argsort(classes.astype(np.uint8), kind="stable")
-    cuts = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(cuts)):
-        yield order[cuts[c]: cuts[c + 1]], slice(vocabulary.first[c], vocabulary.first[c + 1])
+def _by_class(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+    """An order of the places by class and, for each class with a choice of tokens, its places in that order and the ranks of its tokens."""
+    classes = vocabulary.token_class[tokens]
+    cuts, first = np.concatenate([[0], np.cumsum(np.bincount(classes, minlength=CLASSES))]).tolist(), vocabulary.first.tolist()
+    return np.argsort(classes.astype(np.uint8), kind="stable"), [
+        (slice(cuts[c], cuts[c + 1]), slice(first[c], first[c + 1])) for c in range(CLASSES) if cuts[c] < cuts[c + 1] and first[c] + 1 < first[c + 1]]
 
 
-def _among_members(weights: dict, hidden: np.ndarray, members: slice) -> np.ndarray:
-    """Log-probabilities of the tokens of one class (rows) at places of that class (columns)."""
-    return _log_softmax(weights["members"][members] @ hidden.T + weights["members_bias"][:, members].T)
+def _member_scores(weights: dict, hidden: np.ndarray, members: slice) -> np.ndarray:
+    """Scores of the tokens of one class (rows) at places of that class (columns)."""
+    raw = weights["members"][members] @ hidden.T
+    raw += weights["members_bias"][0, members, None]
+    return raw
 
 
 def token_log_p(vocabulary: Vocabulary, weights: dict, around: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Log-probability of the token at each place, given those around it."""
-    _, hidden, log_p = forward(weights, around)
-    classes, rank = vocabulary.token_class[tokens], vocabulary.rank[tokens]
-    out = log_p[np.arange(len(tokens)), classes].astype(float)
-    for at, members in _by_class(vocabulary, classes):
-        out[at] += _among_members(weights, hidden[at], members)[rank[at] - members.start, np.arange(len(at))]
+    order, parts = _by_class(vocabulary, tokens)
+    tokens, place = tokens[order], np.arange(len(tokens))
+    _, hidden, log_p = forward(weights, around[order])
+    rank, found = vocabulary.rank[tokens], log_p[place, vocabulary.token_class[tokens]].astype(float)
+    for at, members in parts:
+        found[at] += _log_softmax(_member_scores(weights, hidden[at], members))[rank[at] - members.start, place[: at.stop - at.start]]
+    out = np.empty(len(tokens))
+    out[order] = found
     return out
 
 
 def train_step(vocabulary: Vocabulary, weights: dict, squares: dict, around: np.ndarray, tokens: np.ndarray) -> None:
     """One Adagrad step on the mean cross-entropy of class and token at the given places."""
-    seen, hidden, log_p = forward(weights, around)
-    classes, rank = vocabulary.token_class[tokens], vocabulary.rank[tokens]
-    error = np.exp(log_p)
-    error[np.arange(len(classes)), classes] -= 1
-    error /= len(classes)
-    to_hidden = error @ weights["outer"].T
+    order, parts = _by_class(vocabulary, tokens)
+    around, tokens, place = around[order], tokens[order], np.arange(len(tokens))
+    seen, hidden, raw = _class_scores(weights, around)
+    rank, error = vocabulary.rank[tokens], _softmax(raw)
+    error[vocabulary.token_class[tokens], place] -= 1
+    to_hidden = error.T @ weights["outer"].T
     to_members, to_bias = np.zeros_like(weights["members"]), np.zeros_like(weights["members_bias"])
-    for at, members in _by_class(vocabulary, classes):
-        wrong = np.exp(_among_members(weights, hidden[at], members))
-        wrong[rank[at] - members.start, np.arange(len(at))] -= 1
-        wrong /= len(classes)
+    for at, members in parts:
+        wrong = _softmax(_member_scores(weights, hidden[at], members))
+        wrong[rank[at] - members.start, place[: at.stop - at.start]] -= 1
         to_hidden[at] += wrong.T @ weights["members"][members]
-        to_members[members], to_bias[0, members] = wrong @ hidden[at], wrong.sum(1)
+        np.matmul(wrong, hidden[at], out=to_members[members])
+        wrong.sum(1, out=to_bias[0, members])
     inner_error = to_hidden * (1 - hidden ** 2)
-    # Summed by bincount over single values, which is much faster than np.add.at over rows.
-    cells = (around.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).reshape(-1)
-    to_words = np.bincount(cells, (inner_error @ weights["inner"].T).reshape(-1), weights["words"].size)
-    for name, gradient in (("words", to_words.reshape(-1, WIDTH).astype(np.float32)), ("inner", seen.T @ inner_error),
-                           ("inner_bias", inner_error.sum(0, keepdims=True)), ("outer", hidden.T @ error),
-                           ("outer_bias", error.sum(0, keepdims=True)), ("members", to_members), ("members_bias", to_bias)):
+    # Summed by bincount for one value of all words at a time, which is much faster than np.add.at over rows.
+    to_seen = (weights["inner"] @ inner_error.T).reshape(2 * SIDE, WIDTH, -1)
+    at, to_words = around.T.reshape(-1), np.empty_like(weights["words"])
+    for k in range(WIDTH):
+        to_words[:, k] = np.bincount(at, to_seen[:, k].reshape(-1), len(to_words))
+    for name, gradient in (("words", to_words), ("inner", seen.T @ inner_error), ("inner_bias", inner_error.sum(0, keepdims=True)),
+                           ("outer", hidden.T @ error.T), ("outer_bias", error.sum(1)[None]), ("members", to_members), ("members_bias", to_bias)):
+        gradient /= len(tokens)
         squares[name] += gradient ** 2
-        weights[name] -= STEP * gradient / np.sqrt(squares[name])
+        gradient *= STEP
+        gradient /= np.sqrt(squares[name])
+        weights[name] -= gradient
 
 
 def _flat(weights: dict[str, np.ndarray]) -> np.ndarray:

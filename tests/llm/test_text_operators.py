@@ -194,6 +194,26 @@ def test_likelihood_tells_words_of_one_class_apart(spark):
     assert np.mean(right > wrong + 0.5) > 0.9
 
 
+def test_training_step_follows_the_gradient(spark):
+    vocabulary = pseudo_likelihood.build_vocabulary(documents(spark, [(1, " ".join(f"g{k % 9 * (k % 4)} h{k % 31}" for k in range(900)))]))
+    random = np.random.default_rng(3)
+    start = {k: v + random.normal(0, 0.1, v.shape) for k, v in pseudo_likelihood.first_weights(vocabulary).items()}
+    tokens = random.integers(0, 30, 200)
+    around = random.integers(0, 30, (200, 2 * pseudo_likelihood.SIDE))
+    loss = lambda weights: -pseudo_likelihood.token_log_p(vocabulary, weights, around, tokens).mean()
+    stepped, squares = {k: v.copy() for k, v in start.items()}, {k: np.zeros_like(v) for k, v in start.items()}
+    with np.errstate(invalid="ignore"):
+        pseudo_likelihood.train_step(vocabulary, stepped, squares, around, tokens)
+    for name, square in squares.items():
+        at = np.unravel_index(np.argmax(square), square.shape)
+        moved = [{k: v.copy() for k, v in start.items()} for _ in range(2)]
+        moved[0][name][at] += 1e-4
+        moved[1][name][at] -= 1e-4
+        slope = (loss(moved[0]) - loss(moved[1])) / 2e-4
+        assert abs(slope) == pytest.approx(np.sqrt(square[at]), rel=1e-3), name
+        assert np.sign(start[name][at] - stepped[name][at]) == np.sign(slope), name
+
+
 def test_likelihood_trains_on_every_place(spark, odd_rows):
     docs = documents(spark, odd_rows)
     vocabulary = pseudo_likelihood.build_vocabulary(docs)
