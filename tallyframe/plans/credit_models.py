@@ -49,7 +49,7 @@ def credit_design(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[s
 
     The frame is checkpointed, because every fit and score reads it again.
     """
-    apps = applications(spark, base_dir)
+    apps = cut_lineage(applications(spark, base_dir))
     status = loan_status_current(spark, base_dir)
     labels = outcome_window_of(apps, status).select("app_id", F.col("bad").alias("label"))
     wide = entity_features_of(apps, read_table(spark, base_dir, "credit_history"), wide=True)

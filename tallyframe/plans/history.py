@@ -18,6 +18,8 @@ from tallyframe.sources.tables import read_table
 
 WINDOWS_DAYS = (30, 90, 365)
 MICROS_PER_DAY = 86_400_000_000
+#: Applications and history rows that a task of their features is given.
+ROWS_PER_TASK = 100_000
 PAYROLL_METRIC = "payroll_deposit"
 #: Values of each metric and window, with their types.
 HISTORY_VALUES = {"n_obs": "bigint", "sum_value": "double", "mean_value": "double", "max_value": "double", "days_since_last": "int"}
@@ -58,8 +60,14 @@ def entity_features_of(apps: DataFrame, history: DataFrame, windows: tuple[int,
     growing frames, the second in descending time order, so the work is
     linear in the rows of a customer. All metrics are totalled side by side,
     so an application takes one row per window and part, not one per metric.
+
+    The number of tasks follows the number of rows: the wide, repetitive rows
+    shrink so much in a shuffle that partitions sized by bytes would need
+    gigabytes of memory each.
     """
-    metrics = sorted(r.metric for r in history.select("metric").distinct().collect() if r.metric is not None)
+    counts = {r.metric: r["count"] for r in history.groupBy("metric").count().collect()}
+    metrics = sorted(m for m in counts if m is not None)
+    tasks = max(apps.sparkSession.sparkContext.defaultParallelism, (sum(counts.values()) + apps.count()) // ROWS_PER_TASK)
     spans = F.array(*[F.lit(w * MICROS_PER_DAY) for w in windows])
     rows = history_once(history).where(usable(F.col("value")) & F.col("metric").isNotNull()).select(
         "customer_id", F.array_position(F.lit(metrics), F.col("metric")).cast("int").alias("_metric"), "value",
@@ -69,6 +77,7 @@ def entity_features_of(apps: DataFrame, history: DataFrame, windows: tuple[int,
         "customer_id", F.unix_micros("applied_ts").alias("_t"), "app_id", F.explode(spans).alias("_span")).withColumn(
         "_b", F.floor(F.col("_t") / F.col("_span")))
     bucket_keys = ["customer_id", "_span", "_b"]
+    anchors = anchors.repartition(tasks, *bucket_keys)
     bucket_rows = Window.partitionBy(*bucket_keys)
     in_own = bucket_rows.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     in_previous = bucket_rows.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, 0)
@@ -83,25 +92,26 @@ def entity_features_of(apps: DataFrame, history: DataFrame, windows: tuple[int,
             totals += [F.count(value).over(frame).alias(f"n{i}"), F.sum(value).over(frame).alias(f"s{i}"), F.max(value).over(frame).alias(f"m{i}"),
                        (F.max(time).over(frame) - F.col("_span") * shift).alias(f"last{i}")]
         # Most buckets of a customer hold no application: their rows need no sorting.
-        near = moved.join(anchors.select(*bucket_keys), bucket_keys, "left_semi")
+        near = moved.repartition(tasks, *bucket_keys).join(anchors.select(*bucket_keys), bucket_keys, "left_semi")
         return anchors.unionByName(near, allowMissingColumns=True).select("app_id", "_span", "_t", *totals).where(F.col("app_id").isNotNull())
 
-    def values(i: int) -> list[Column]:
+    def values(i: int | str) -> list[Column]:
         n, some = F.col(f"n{i}"), F.col(f"n{i}") > 0
         return [n.alias("n_obs"), F.when(some, F.col(f"s{i}")).alias("sum_value"), F.when(some, F.col(f"s{i}") / n).alias("mean_value"),
                 F.when(some, F.col(f"m{i}")).alias("max_value"),
                 F.when(some, F.floor((F.col("_t") - F.col(f"last{i}")) / MICROS_PER_DAY)).cast("int").alias("days_since_last")]
 
     # Each part is sorted by itself, so a task holds less at once; dealt out by application, all that follows stays in place.
-    found = seen(0, in_own).unionByName(seen(1, in_previous)).repartition("app_id").groupBy("app_id", "_span", "_t").agg(
-        F.count(F.lit(1)).alias("_parts"),
-        *[total(f"{name}{i}").alias(f"{name}{i}") for i in numbers for name, total in (("n", F.sum), ("s", F.sum), ("m", F.max), ("last", F.max))])
-    days = (F.col("_span") / MICROS_PER_DAY).cast("int").alias("window_days")
+    found = seen(0, in_own).unionByName(seen(1, in_previous)).repartition(tasks, "app_id")
+    totals = [(f"{name}{i}", total) for i in numbers for name, total in (("n", F.sum), ("s", F.sum), ("m", F.max), ("last", F.max))]
     if wide:
-        by_window = found.select("app_id", days, F.struct(*[F.struct(*values(i)).alias(f"v{i}") for i in numbers], F.lit(1).alias("_any")).alias("_all"))
-        one = by_window.groupBy("app_id").agg(*[F.first(F.when(F.col("window_days") == w, F.col("_all")), ignorenulls=True).alias(f"w{w}") for w in windows])
-        series = sorted((f"{m}_{w}", f"w{w}.v{i}") for i, m in enumerate(metrics, 1) for w in windows)
-        return one.select("app_id", *[F.col(f"{source}.{v}").alias(f"{name}_{v}") for name, source in series for v in HISTORY_VALUES])
+        of_window = {w: F.col("_span") == w * MICROS_PER_DAY for w in windows}
+        one = found.groupBy("app_id").agg(F.max("_t").alias("_t"), *[
+            total(F.when(here, F.col(name))).alias(f"{name}_{w}") for w, here in of_window.items() for name, total in totals])
+        series = sorted((f"{m}_{w}", f"{i}_{w}") for i, m in enumerate(metrics, 1) for w in windows)
+        return one.select("app_id", *[v.alias(f"{name}_{value}") for name, source in series for value, v in zip(HISTORY_VALUES, values(source))])
+    found = found.groupBy("app_id", "_span", "_t").agg(F.count(F.lit(1)).alias("_parts"), *[total(name).alias(name) for name, total in totals])
+    days = (F.col("_span") / MICROS_PER_DAY).cast("int").alias("window_days")
     none = F.struct(F.lit("").alias("metric"), days, *[F.lit(None).cast(t).alias(v) for v, t in HISTORY_VALUES.items()])
     each = F.array(*[F.struct(F.lit(m).alias("metric"), days, *values(i)) for i, m in enumerate(metrics, 1)]) if metrics else F.slice(F.array(none), 1, 0)
     return found.select("app_id", F.inline(each))

@@ -101,3 +101,12 @@ def test_history_features_without_history(spark):
     apps, rows = _few_applications(spark)
     assert history.entity_features_of(apps, rows.limit(0)).count() == 0
     assert history.entity_features_of(apps, rows.limit(0), wide=True).columns == ["app_id"]
+
+
+def test_tasks_of_history_features_follow_the_rows(spark, monkeypatch):
+    apps, rows = _few_applications(spark)
+    want = sorted(history.entity_features_of(apps, rows, wide=True).collect())
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 20, raising=False)
+    wide = history.entity_features_of(apps, rows, wide=True)
+    # 60 applications and 400 history rows.
+    assert wide.rdd.getNumPartitions() == 23 and sorted(wide.collect(), key=lambda r: r.app_id) == want
