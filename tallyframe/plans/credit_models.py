@@ -168,7 +168,8 @@ def mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     apps = applications(spark, base_dir)
     thin = no_hit_population_of(apps, read_table(spark, base_dir, "credit_history")).select("app_id")
     numeric = [c for c in numeric if c not in ("bureau_score", "bureau_missing")]
-    rows = design.join(thin, "app_id", "left_semi")
+    # Stored, since every fit and the scores would search the history for these applicants again.
+    rows = cut_lineage(design.join(thin, "app_id", "left_semi"))
     train, _ = split(rows)
     features, width = fit_features(train, numeric, CATEGORICAL)
     encoded = features.transform(train)
