@@ -25,7 +25,8 @@ from tallyframe.operators.separation import separation
 from tallyframe.plans.credit import (applications, loan_status_current, no_hit_population_of,
                                      outcome_window_of)
 from tallyframe.plans.history import entity_features_of
-from tallyframe.plans.modeling import SEED, fill_values, fit_classifier, fit_features, positive_probability, save_model
+from tallyframe.plans.modeling import (SEED, fill_values, fill_values_by_fold, fit_classifier, fit_features,
+                                       positive_probability, save_model)
 from tallyframe.plans.predictors import FEATURE_EDGES, STABILITY_SPLIT, select_features_of
 from tallyframe.session import cut_lineage
 from tallyframe.sources.sinks import publish
@@ -202,27 +203,29 @@ def fold_of(customer) -> F.Column:
 
 def _fold_scores(design, numeric, estimators: dict[str, object]) -> DataFrame:
     """Held-out scores of every estimator on every fold: (trial, fold, pd, label)."""
-    dev = development_rows(design).withColumn("fold", fold_of(F.col("customer_id")))
+    # Stored without the other applications, which every fold would read again.
+    dev = cut_lineage(development_rows(design).select("label", *numeric, *CATEGORICAL, fold_of(F.col("customer_id")).alias("fold")))
+    fills = fill_values_by_fold(dev, numeric)
 
     def encode(fold):
-        """All rows, encoded as the fold's training rows say, once for all estimators."""
-        features, _ = fit_features(dev.where(F.col("fold") != fold), numeric, CATEGORICAL)
-        return cut_lineage(features.transform(dev).select("fold", "label", "features"))
+        """Training and held-out rows, encoded as the fold's training rows say, once for all estimators."""
+        features, _ = fit_features(dev.where(F.col("fold") != fold), numeric, CATEGORICAL, fills.get(fold))
+        rows = cut_lineage(features.transform(dev).select("fold", "label", "features"))
+        return rows.where(F.col("fold") != fold).persist(), rows.where(F.col("fold") == fold)
 
-    def run(job):
-        (fold, rows), (name, estimator) = job
-        model = estimator.fit(rows.where(F.col("fold") != fold))
-        return (positive_probability(model, rows.where(F.col("fold") == fold), ["fold", "label"])
-                .withColumn("trial", F.lit(name)))
+    def run(train, held, name, estimator):
+        return positive_probability(estimator.fit(train), held, ["fold", "label"]).withColumn("trial", F.lit(name))
 
     # Fits are independent Spark jobs; submitting a few at once keeps executors busy.
+    # They go fold by fold, so that the training rows of one or two folds are held at a time.
+    parts = []
     with ThreadPoolExecutor(max_workers=4) as pool:
-        encoded = list(enumerate(pool.map(encode, range(N_FOLDS))))
-        parts = list(pool.map(run, [(fold, item) for fold in encoded for item in estimators.items()]))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        encoded = list(pool.map(encode, range(N_FOLDS)))
+        fits = [[pool.submit(run, *rows, *item) for item in estimators.items()] for rows in encoded]
+        for (train, _), of_fold in zip(encoded, fits):
+            parts += [fit.result() for fit in of_fold]
+            train.unpersist()
+    return reduce(DataFrame.unionByName, parts)
 
 
 def cross_validate_of(design: DataFrame, numeric: list[str], estimator=None) -> DataFrame:

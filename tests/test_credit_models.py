@@ -94,6 +94,21 @@ def test_marginal_gini_takes_training_means_once(spark, monkeypatch):
     assert {r.candidate for r in found} == {"other", "product", "channel"} and len(calls) == 1
 
 
+def test_folds_take_their_training_means_from_one_pass(spark, monkeypatch):
+    from tallyframe.plans import modeling
+    # Made-up loans: income tells the bad ones; one column has gaps and one has no value.
+    rows = spark.sql("""SELECT id AS customer_id, CAST(id % 3 = 0 AS int) AS label, id % 3 + id % 5 / 2D AS income, CASE WHEN id % 4 > 0 THEN id % 11 END AS gaps,
+                        CAST(NULL AS double) AS none, 'a' AS product, 'b' AS channel FROM range(300)""")
+    numeric, calls, means = ["income", "gaps", "none"], [], modeling.fill_values
+    folds = rows.withColumn("fold", credit_models.fold_of(F.col("customer_id")))
+    for fold, found in modeling.fill_values_by_fold(folds, numeric).items():
+        assert found == pytest.approx(means(folds.where(F.col("fold") != fold), numeric))
+    monkeypatch.setattr(modeling, "fill_values", lambda *a: calls.append(a) or means(*a))
+    assert [r.n for r in credit_models.cross_validate_of(rows, numeric).orderBy("fold").collect()] == [
+        r["count"] for r in folds.groupBy("fold").count().orderBy("fold").collect()]
+    assert not calls
+
+
 def test_every_history_feature_is_a_model_input(spark, sf_small, design):
     from tallyframe.plans.history import entity_features
     series = entity_features(spark, sf_small).select("metric", "window_days").distinct().count()
